@@ -11,18 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, order_col: str, value_col: str, bucket: Column, out_col: str = "running") -> DataFrame:
+def running_sum(df: DataFrame, order_col: str | list[str], value_col: str, bucket: Column,
+                out_col: str = "running") -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows up to and including this one in
-    ``order_col`` order. ``bucket`` must be non-decreasing in ``order_col``; ties in
-    ``order_col`` must not exist (aggregate them first).
+    ``order_col`` order (ascending, NULLs first). ``bucket`` must be non-decreasing in
+    that order. Rows that tie in the order get distinct positions in either order.
     """
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     b = df.withColumn("_bucket", bucket)
     totals = b.groupBy("_bucket").agg(F.sum(value_col).alias("_bt"))
     offsets = totals.select(
         "_bucket",
         F.coalesce(F.sum("_bt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     return (b.join(offsets, "_bucket", "inner")
             .withColumn(out_col, F.col("_off") + F.sum(value_col).over(local))
             .drop("_bucket", "_off"))
