@@ -14,6 +14,7 @@ The same layout serves published reports (``<root>/reports/<name>/v=<n>``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,3 +109,38 @@ class Lake:
                                                                 T.StructField("run_date", T.StringType())])
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
+
+
+class CommittedBatches:
+    """Append-only output of a micro-batch job: one folder per batch id.
+
+    A batch is written once; replaying a committed batch writes nothing, and a
+    crashed attempt (no ``_SUCCESS``) is ignored by readers while the retry
+    writes to a fresh folder. Readers take one committed folder per batch id.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _committed(self) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for d in storage.list_dirs(self.spark, self.root):
+            if d.startswith("b=") and storage.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
+                out.setdefault(int(d[2:].split(".")[0]), f"{self.root}/{d}")
+        return out
+
+    def done(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        if self.done(batch_id):
+            return False
+        df.write.parquet(f"{self.root}/b={batch_id:012d}.{uuid.uuid4().hex[:8]}")
+        return True
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        paths = list(self._committed().values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
