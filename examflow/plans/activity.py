@@ -171,3 +171,27 @@ QUESTION_VISITS_SQL = f"""
 SELECT question_id, CAST(count(*) FILTER (WHERE change_status = 'Question visited') AS BIGINT) AS sum_change_status
 FROM ({QUESTION_NAVIGATION_SQL}) n GROUP BY question_id
 """
+
+
+def question_transitions(v: DataFrame) -> DataFrame:
+    """Per test: how often attempts moved from one question page to another (in visit order)."""
+    in_attempt = Window.partitionBy(*PAIR).orderBy("session_start_time", "session_id")
+    moves = v.select("test_id", F.lag("question_id").over(in_attempt).alias("from_question_id"),
+                     F.col("question_id").alias("to_question_id"))
+    return (moves.where(F.col("from_question_id").isNotNull()
+                        & (F.col("from_question_id") != F.col("to_question_id")))
+            .groupBy("test_id", "from_question_id", "to_question_id")
+            .agg(F.count("*").cast("bigint").alias("moves")))
+
+
+def question_transitions_job(spark, root: str) -> DataFrame:
+    return question_transitions(visits(Tables(spark, root).session_log))
+
+
+QUESTION_TRANSITIONS_SQL = f"""
+SELECT test_id, from_question_id, to_question_id, count(*) AS moves FROM (
+  SELECT test_id, lag(question_id) OVER (PARTITION BY test_id, student_id ORDER BY session_start_time, session_id)
+           AS from_question_id, question_id AS to_question_id
+  FROM ({VISITS_SQL}) v) m
+WHERE from_question_id IS NOT NULL AND from_question_id <> to_question_id GROUP BY ALL
+"""
