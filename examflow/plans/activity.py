@@ -144,7 +144,7 @@ def answer_key_job(spark, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 SESSION_STATS_SQL = f"""
 SELECT test_id, student_id, question_id, count(*) AS total_session_id_each_test_per_student,

@@ -177,7 +177,7 @@ def funnel_stages_job(spark, root: str) -> DataFrame:
     return funnel_stages(t.test_assignment, t.question, t.answer, visits(t.session_log))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 ANSWER_REVISIONS_SQL = f"""
 WITH e AS (SELECT DISTINCT test_id, student_id, question_id, choice_id, answer_timestamp FROM answer

@@ -197,7 +197,7 @@ def visits_after_submission_job(spark, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 SKIP_AHEAD_VIOLATIONS_SQL = f"""
 WITH v AS ({VISITS_SQL}),

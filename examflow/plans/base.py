@@ -113,7 +113,7 @@ def question_pages(question: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, session time zone UTC) for the shared derived sets -------------------
+# ---- the shared derived sets as DuckDB SQL (session time zone UTC), used by the tests ----------
 
 # Canonical visits with their hour count.
 VISITS_SQL = """

@@ -222,7 +222,7 @@ def assign_session_keys_job(spark, root: str) -> DataFrame:
     return assign_session_keys(read_table(spark, root, "session_log"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 def _greatest_per_key(source: str, key: str, order: str) -> str:
     return f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn

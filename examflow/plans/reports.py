@@ -399,7 +399,7 @@ def top_questions_job(spark, root: str) -> DataFrame:
     return top_questions(question_stats(t.question, t.choice, t.answer, visits(t.session_log)))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 TESTS_STARTED_SQL = f"""
 WITH v AS ({VISITS_SQL})

@@ -13,7 +13,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     assert_same(job(spark, root), duck(root), sql)
