@@ -53,3 +53,21 @@ def micros_between_seconds(start: Column | str, end: Column | str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from start to end, as BIGINT."""
     return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+
+
+HOURS_MODES = ("boundary", "exact")
+
+
+def hour_count(start: Column | str, end: Column | str, mode: str = "boundary") -> Column:
+    """Duration in hours: ``"boundary"`` counts UTC hour boundaries crossed (BIGINT, the
+    reports' default); ``"exact"`` gives elapsed hours with fractions (DOUBLE)."""
+    if mode == "boundary":
+        return hours_between(start, end)
+    if mode == "exact":
+        return micros_between(start, end) / F.lit(3_600_000_000.0)
+    raise ValueError(f"hours must be one of {HOURS_MODES}, not {mode!r}")
+
+
+def hours_type(mode: str) -> str:
+    """SQL type of hour counts in ``mode``."""
+    return "bigint" if mode == "boundary" else "double"

@@ -18,6 +18,7 @@ from examflow.plans.base import (
     TRIPLE,
     VISITS_SQL,
     final_answers,
+    hrs_type,
     visits,
 )
 from examflow.sources.tables import Tables
@@ -28,7 +29,7 @@ def attempt_times(v: DataFrame) -> DataFrame:
     return v.groupBy(*PAIR).agg(
         F.min("session_start_time").alias("test_start_time"),
         F.max("session_end_time").alias("test_end_time"),
-        F.sum("hrs").cast("bigint").alias("total_time_taken_in_hrs"),
+        F.sum("hrs").cast(hrs_type(v)).alias("total_time_taken_in_hrs"),
     )
 
 
@@ -37,7 +38,7 @@ def question_spans(v: DataFrame) -> DataFrame:
     return v.groupBy(*TRIPLE).agg(
         F.min("session_start_time").alias("question_start_time"),
         F.max("session_end_time").alias("question_end_time"),
-        F.sum("hrs").cast("bigint").alias("total_time_taken_in_hrs"),
+        F.sum("hrs").cast(hrs_type(v)).alias("total_time_taken_in_hrs"),
     )
 
 
@@ -47,7 +48,7 @@ def session_stats(v: DataFrame) -> DataFrame:
         F.count("*").alias("total_session_id_each_test_per_student"),
         F.min("session_start_time").alias("test_start_datetime"),
         F.max("session_end_time").alias("test_end_datetime"),
-        F.sum("hrs").cast("bigint").alias("total_time_taken_in_hrs"),
+        F.sum("hrs").cast(hrs_type(v)).alias("total_time_taken_in_hrs"),
         F.avg("hrs").alias("avg_taken_in_hrs"),
         F.min(utc_hour("session_start_time")).alias("start_hour"),
         F.max(utc_hour("session_end_time")).alias("end_hour"),

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examflow.functions.time import hours_between
+from examflow.functions.time import hour_count
 from examflow.operators.dedupe import pick_per_key
 
 VISIT_COLUMNS = ["session_id", "test_id", "student_id", "question_id", "session_start_time", "session_end_time"]
@@ -22,12 +22,12 @@ PAIR = ["test_id", "student_id"]
 TRIPLE = ["test_id", "student_id", "question_id"]
 
 
-def visits(session_log: DataFrame) -> DataFrame:
+def visits(session_log: DataFrame, hours: str = "boundary") -> DataFrame:
     """Canonical visits: complete rows only, one per session_id.
 
     A retried store call repeats a visit with a later processed_time, so the
     earliest stored copy wins (then the least remaining columns). Adds ``hrs``,
-    the visit's hour count.
+    the visit's hour count in the ``hours`` mode ("boundary" or "exact").
     """
     complete = session_log.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in VISIT_COLUMNS]))
     picked = pick_per_key(
@@ -36,7 +36,7 @@ def visits(session_log: DataFrame) -> DataFrame:
         greatest=False,
         columns=VISIT_COLUMNS + ["processed_time"],
     )
-    return picked.withColumn("hrs", hours_between("session_start_time", "session_end_time"))
+    return picked.withColumn("hrs", hour_count("session_start_time", "session_end_time", hours))
 
 
 def final_answers(answer: DataFrame) -> DataFrame:
@@ -183,3 +183,8 @@ FROM (
   FROM (SELECT DISTINCT question_id, student_id, session_start_time FROM ({VISITS_SQL}) v) d
 ) n
 """
+
+
+def hrs_type(v: DataFrame) -> str:
+    """SQL type of the visits' hour counts (BIGINT boundary counts or DOUBLE exact hours)."""
+    return v.schema["hrs"].dataType.simpleString()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examflow.functions.time import hours_between, utc_date, utc_hour
+from examflow.functions.time import hour_count, hours_type, utc_date, utc_hour
 from examflow.plans.activity import (
     attempt_times,
     question_navigation,
@@ -31,6 +31,7 @@ from examflow.plans.base import (
     answer_key,
     assigned_pairs,
     final_answers,
+    hrs_type,
     key_flags,
     submitted_pairs,
     test_definitions,
@@ -124,7 +125,7 @@ def over_deadline_submissions(test_assignment: DataFrame, test: DataFrame, v: Da
     w = Window.partitionBy(*PAIR).orderBy("question_id")
     rows = subs.join(spans, PAIR, "left").withColumn(
         "total_test_time_in_hrs",
-        F.when(F.col("question_id").isNotNull(), F.sum("total_time_taken_in_hrs").over(w)).cast("bigint"))
+        F.when(F.col("question_id").isNotNull(), F.sum("total_time_taken_in_hrs").over(w)).cast(hrs_type(v)))
     return rows.join(deadlines, "test_id", "left").select(
         "test_id", "student_id", "question_id", "submission_date", "total_test_time_in_hrs",
         F.when(F.col("total_test_time_in_hrs") > F.col("deadline"), F.col("test_id"))
@@ -132,7 +133,7 @@ def over_deadline_submissions(test_assignment: DataFrame, test: DataFrame, v: Da
     )
 
 
-def question_timeline(v: DataFrame, a: DataFrame) -> DataFrame:
+def question_timeline(v: DataFrame, a: DataFrame, hours: str = "boundary") -> DataFrame:
     """Per answered question of an attempt: time on it, to solve it, to reach it, since the start."""
     in_attempt = Window.partitionBy(*PAIR).orderBy("session_start_time", "session_id")
     whole_attempt = Window.partitionBy(*PAIR)
@@ -150,18 +151,18 @@ def question_timeline(v: DataFrame, a: DataFrame) -> DataFrame:
     )
     rows = per_question.join(a.select(*TRIPLE, "answer_timestamp"), TRIPLE, "inner")
     running = Window.partitionBy(*PAIR).orderBy("question_id").rowsBetween(Window.unboundedPreceding, 0)
-    spent = hours_between("start_time_question_id", "end_time_question_id")
+    spent = hour_count("start_time_question_id", "end_time_question_id", hours)
     return rows.select(
         *TRIPLE, "start_time_question_id", "end_time_question_id",
         F.col("answer_timestamp").alias("end_time_question_id_solved"),
         spent.alias("time_taken_question_id_hrs"),
-        hours_between("start_time_question_id", "answer_timestamp").alias("time_taken_question_id_solved_hrs"),
+        hour_count("start_time_question_id", "answer_timestamp", hours).alias("time_taken_question_id_solved_hrs"),
         "prev_question_end_time",
-        hours_between("prev_question_end_time", "start_time_question_id")
+        hour_count("prev_question_end_time", "start_time_question_id", hours)
         .alias("time_taken_reach_next_question_id_hrs"),
-        F.sum(spent).over(running).cast("bigint").alias("time_taken_test_id_hrs"),
-        F.sum(spent).over(running).cast("bigint").alias("cumulative_time_taken_in_test"),
-        hours_between("attempt_start", "start_time_question_id").alias("time_from_test_start_hrs"),
+        F.sum(spent).over(running).cast(hours_type(hours)).alias("time_taken_test_id_hrs"),
+        F.sum(spent).over(running).cast(hours_type(hours)).alias("cumulative_time_taken_in_test"),
+        hour_count("attempt_start", "start_time_question_id", hours).alias("time_from_test_start_hrs"),
     )
 
 
@@ -238,14 +239,15 @@ def hourly_session_stats(stats: DataFrame) -> DataFrame:
     return stats.groupBy(utc_hour("test_start_datetime").alias("session_start_hour")).agg(*_activity_measures())
 
 
-def question_stats(question: DataFrame, choice: DataFrame, answer: DataFrame, v: DataFrame) -> DataFrame:
+def question_stats(question: DataFrame, choice: DataFrame, answer: DataFrame, v: DataFrame,
+                   hours: str = "boundary") -> DataFrame:
     """Per question: time spent, time to answer, correctness, arrivals and revisits."""
     a = final_answers(answer)
     key = answer_key(question, choice)
     spans = question_spans(v).select(*TRIPLE, "question_start_time", "question_end_time")
     scored = a.join(key_flags(key), ["question_id", "choice_id"], "left").join(spans, TRIPLE, "left")
-    spent = hours_between("question_start_time", "question_end_time")
-    solve = hours_between("question_start_time", "answer_timestamp")
+    spent = hour_count("question_start_time", "question_end_time", hours)
+    solve = hour_count("question_start_time", "answer_timestamp", hours)
     correct = F.coalesce(F.col("is_key"), F.lit(False))
     per_answer = scored.groupBy("question_id").agg(
         F.avg(spent).alias("avg_time_spent_question"),
@@ -325,20 +327,26 @@ TOP_METRICS = (("time_spent", "avg_time_spent_question"), ("correct", "no_correc
                ("wrong", "no_incorrect_ans"), ("revisited", "revisits"))
 
 
-def top_questions(stats: DataFrame, k: int = 10) -> DataFrame:
+def top_questions(stats: DataFrame, k: int = 10, question: DataFrame | None = None) -> DataFrame:
     """The k highest questions per metric; ties to the lower question_id; NULLs never ranked.
 
-    ``row_number() <= k`` is planned with a per-partition group limit, so only
-    k rows per metric and task reach the final shuffle.
+    With ``question`` given, the ranking is per test (questions attached to
+    their tests) and the result carries ``test_id``. ``row_number() <= k`` is
+    planned with a per-partition group limit, so only k rows per group and
+    task reach the final shuffle.
     """
+    per_test = question is not None
+    if per_test:
+        stats = stats.join(test_questions(question), "question_id", "inner")
+    group = ["test_id"] if per_test else []
     stacked = stats.select(
-        "question_id",
+        *group, "question_id",
         F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
                             for name, col in TOP_METRICS])).alias("m"),
-    ).select("m.metric", "question_id", "m.value").where(F.col("value").isNotNull())
-    w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("question_id").asc())
+    ).select(*group, "m.metric", "question_id", "m.value").where(F.col("value").isNotNull())
+    w = Window.partitionBy(*group, "metric").orderBy(F.col("value").desc(), F.col("question_id").asc())
     return (stacked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("metric", F.col("rank").cast("int").alias("rank"), "question_id", "value"))
+            .select(*group, "metric", F.col("rank").cast("int").alias("rank"), "question_id", "value"))
 
 
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------

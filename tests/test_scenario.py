@@ -137,3 +137,18 @@ def test_expiry_edges(spark):
 def test_resume_point(world):
     r = sessions.resume_points(world["v"], world["test_assignment"], world["question"])
     assert rows(r, "student_id", "question_id", "order_id") == [(2, 12, 2)]
+
+
+def test_exact_hours_mode(world):
+    v = visits(world["session_log"], hours="exact")
+    got = {r.student_id: r.total_time_taken_in_hrs for r in activity.attempt_times(v).collect()}
+    assert got[1] == pytest.approx(25 / 60) and got[2] == pytest.approx(2.0) and got[4] == pytest.approx(70 / 60)
+    t = reports.question_timeline(v, final_answers(world["answer"]), hours="exact").where("student_id = 4")
+    assert rows(t, "question_id", "time_taken_question_id_hrs") == [(11, pytest.approx(20 / 60)),
+                                                                      (12, pytest.approx(50 / 60))]
+
+
+def test_top_questions_per_test(world):
+    stats = reports.question_stats(world["question"], world["choice"], world["answer"], world["v"])
+    top = reports.top_questions(stats, k=1, question=world["question"])
+    assert rows(top.where("metric = 'correct'"), "test_id", "question_id") == [(1, 11), (2, 21)]
