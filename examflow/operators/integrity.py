@@ -25,19 +25,24 @@ class Check:
     reason: str
 
 
-def check_foreign_keys(child: DataFrame, checks: Sequence[Check], null_key: Sequence[str] = ()) -> DataFrame:
+def check_foreign_keys(child: DataFrame, checks: Sequence[Check], null_key: Sequence[str] = (),
+                       narrow_parents: bool = False) -> DataFrame:
     """Child rows plus ``_reasons``: the list of failed checks (empty when valid).
 
     Rows with NULL in any ``null_key`` column get only the reason
     ``NULL key <column>``; other rows are checked against every parent. A NULL
-    foreign-key value never matches its parent.
+    foreign-key value never matches its parent. With ``narrow_parents`` (for a
+    small child such as a micro-batch) each parent is first cut down to the
+    child's key values by a semi join, so only matching keys are shuffled.
     """
     cols = child.columns
     flagged = child
     for i, c in enumerate(checks):
         keys = (c.parent_keys.select(*c.columns).where(reduce(lambda a, b: a & b,
-                                                              [F.col(k).isNotNull() for k in c.columns]))
-                .distinct().withColumn(f"_ok{i}", F.lit(True)))
+                                                              [F.col(k).isNotNull() for k in c.columns])))
+        if narrow_parents:
+            keys = keys.join(child.select(*c.columns).distinct(), list(c.columns), "left_semi")
+        keys = keys.distinct().withColumn(f"_ok{i}", F.lit(True))
         flagged = flagged.join(keys, list(c.columns), "left")
     fk_reasons = F.filter(
         F.array(*[F.when(F.col(f"_ok{i}").isNull(), F.lit(c.reason)) for i, c in enumerate(checks)]),

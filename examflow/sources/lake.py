@@ -139,8 +139,16 @@ class CommittedBatches:
         df.write.parquet(f"{self.root}/b={batch_id:012d}.{uuid.uuid4().hex[:8]}")
         return True
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        paths = list(self._committed().values())
+    def batch_ids(self) -> list[int]:
+        return sorted(self._committed())
+
+    def paths(self, after: int | None = None) -> list[str]:
+        """One committed folder per batch id (only batch ids above ``after``, if given)."""
+        return [p for b, p in sorted(self._committed().items()) if after is None or b > after]
+
+    def read(self, schema: T.StructType | str, after: int | None = None) -> DataFrame:
+        """Rows of all committed batches (only those with a batch id above ``after``, if given)."""
+        paths = self.paths(after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

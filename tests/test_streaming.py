@@ -80,8 +80,12 @@ def test_answer_merge_replay_is_idempotent(spark):
     merge = live.AnswerMerge(lake)
     batch = Tables(spark, root).answer
     merge(batch, 0)
-    once = spark_rows(lake.curated("answer"))[1]
+    once = spark_rows(merge.current())[1]
     rejected = merge.rejected().count()
     merge(batch, 0)
-    assert spark_rows(lake.curated("answer"))[1] == once
+    assert spark_rows(merge.current())[1] == once
     assert merge.rejected().count() == rejected
+    merge.compact()
+    assert spark_rows(lake.curated("answer"))[1] == once
+    merge(batch.limit(10), 1)
+    assert spark_rows(merge.current())[1] == once
