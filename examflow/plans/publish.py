@@ -103,11 +103,24 @@ class IncrementalDailyStats:
         runs = [int(d.split("=")[1]) for d in storage.list_dirs(self.spark, self.root) if d.startswith("run=")]
         return sorted(r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/_COMMITTED"))
 
-    def _read_all(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{self.root}/run={r}/{part}" for r in self._runs()]
+    def _partials(self) -> DataFrame:
+        """Per-(test, student, question) partial aggregates: the latest compacted fold plus later runs."""
+        runs = self._runs()
+        folded = [r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/partials_folded/_SUCCESS")]
+        start = folded[-1] if folded else None
+        paths = ([f"{self.root}/run={start}/partials_folded"] if start else []) + [
+            f"{self.root}/run={r}/partials" for r in runs if start is None or r > start]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], self._PARTIALS)
+        return self.spark.read.schema(self._PARTIALS).parquet(*paths)
+
+    def _seen_ids(self, dates: list) -> DataFrame:
+        """Visit ids already counted, read only for the visit dates of the new rows."""
+        paths = [f"{self.root}/run={r}/ids" for r in self._runs()]
+        if not paths or not dates:
+            return self.spark.createDataFrame([], "session_id bigint")
+        ids = self.spark.read.schema("session_id bigint, visit_date date").parquet(*paths)
+        return ids.where(F.col("visit_date").isin(dates)).select("session_id")
 
     def _read_last(self, part: str, schema: str) -> DataFrame:
         runs = self._runs()
@@ -115,7 +128,6 @@ class IncrementalDailyStats:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/run={runs[-1]}/{part}")
 
-    _IDS = "session_id bigint"
     _PARTIALS = ("test_id bigint, student_id bigint, question_id bigint, first_start timestamp, "
                  "last_end timestamp, n bigint")
     _COUNTS = "d1 date, d2 date, kind string, value bigint, n bigint"
@@ -130,11 +142,14 @@ class IncrementalDailyStats:
         mark = self.high_water_mark()
         fresh = session_log if mark is None else session_log.where(F.col("processed_time") > F.lit(mark))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        new_v = visits(fresh).join(self._read_all("ids", self._IDS), "session_id", "left_anti")
+        # a retried copy repeats its visit's start, so only the new rows' visit dates need the seen ids
+        dates = [r[0] for r in fresh.select(utc_date("session_start_time")).distinct().collect()
+                 if r[0] is not None]
+        new_v = visits(fresh).join(self._seen_ids(dates), "session_id", "left_anti")
         delta = new_v.groupBy(*TRIPLE).agg(F.min("session_start_time").alias("first_start"),
                                            F.max("session_end_time").alias("last_end"), F.count("*").alias("n"))
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        old = (self._read_all("partials", self._PARTIALS).join(delta.select(*TRIPLE), TRIPLE, "left_semi")
+        old = (self._partials().join(delta.select(*TRIPLE), TRIPLE, "left_semi")
                .groupBy(*TRIPLE).agg(F.min("first_start").alias("os"), F.max("last_end").alias("oe"),
                                      F.sum("n").alias("on")))
         changed = delta.join(old, TRIPLE, "left").select(
@@ -164,7 +179,8 @@ class IncrementalDailyStats:
         n = max(taken, default=0) + 1
         base = f"{self.root}/run={n}"
         try:
-            new_v.select("session_id").write.parquet(f"{base}/ids")
+            (new_v.select("session_id", utc_date("session_start_time").alias("visit_date"))
+             .write.partitionBy("visit_date").parquet(f"{base}/ids"))
             delta.write.parquet(f"{base}/partials")
             counts.write.parquet(f"{base}/counts")
             if mark is not None:
@@ -175,6 +191,16 @@ class IncrementalDailyStats:
             fresh.unpersist()
             delta.unpersist()
 
+    def compact(self) -> None:
+        """Fold all per-run partial aggregates into one, stored with the latest run."""
+        runs = self._runs()
+        if not runs:
+            return
+        folded = self._partials().groupBy(*TRIPLE).agg(
+            F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
+            F.sum("n").cast("bigint").alias("n"))
+        folded.write.parquet(f"{self.root}/run={runs[-1]}/partials_folded")
+
     def result(self) -> DataFrame:
         """The daily activity report from the kept counts."""
         counts = self._read_last("counts", self._COUNTS)

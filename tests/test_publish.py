@@ -43,3 +43,15 @@ def test_daily_publication_has_seven_reports(spark):
     out = dict(spark_rows(publish.publish_daily_reports_job(spark, root))[1])
     assert sorted(out) == sorted(publish.DAILY_REPORTS)
     assert out["tests_started"] == 1 and out["incomplete_reasons"] == 1
+
+
+def test_incremental_daily_report_over_three_runs(spark):
+    root = data_dir("odd")
+    log = Tables(spark, root).session_log
+    job = publish.IncrementalDailyStats(spark, new_work_dir(spark, "incremental"))
+    for i, cutoff in enumerate((dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 24), None)):
+        job.run(log if cutoff is None else log.where(F.col("processed_time") < F.lit(cutoff)))
+        if i == 0:
+            job.compact()
+    want = reports.daily_session_stats(reports.session_stats(visits(log)))
+    assert spark_rows(job.result())[1] == spark_rows(want.select(*job.result().columns))[1]
