@@ -17,6 +17,7 @@ counts, and derives the report from the counts alone.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,10 @@ class IncrementalDailyStats:
         paths = [f"{self.root}/run={r}/ids" for r in self._runs()]
         if not paths or not dates:
             return self.spark.createDataFrame([], "session_id bigint")
-        ids = self.spark.read.schema("session_id bigint, visit_date date").parquet(*paths)
-        return ids.where(F.col("visit_date").isin(dates)).select("session_id")
+        # each run's folder is read on its own: a run without new visits has no date partitions
+        parts = [self.spark.read.schema("session_id bigint, visit_date date").parquet(p)
+                 .where(F.col("visit_date").isin(dates)).select("session_id") for p in paths]
+        return reduce(DataFrame.unionByName, parts)
 
     def _read_last(self, part: str, schema: str) -> DataFrame:
         runs = self._runs()
