@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from examflow.operators.integrity import Check, check_foreign_keys, rejected_rows, valid_rows
 from examflow.operators.running import running_sum
-from examflow.operators.upsert import upsert
 from examflow.session import new_work_dir
 from examflow.sources import storage
 from examflow.sources.lake import Lake
@@ -53,8 +52,7 @@ def load_table(lake: Lake, table: str, landing: DataFrame) -> LoadResult:
         n_rejected = rejected.count()
         if n_rejected:
             lake.write_quarantine(rejected, table)
-        merged = upsert(lake.curated(table), valid_rows(checked), spec.key, spec.order, spec.merge_order)
-        lake.write_curated(merged, table)
+        lake.merge_into(table, valid_rows(checked))
     finally:
         checked.unpersist()
     return LoadResult(table, lake.curated(table).count(), n_rejected)
@@ -106,8 +104,7 @@ def reload_quarantine(lake: Lake, table: str) -> int:
         passing = valid_rows(checked)
         n = passing.count()
         if n:
-            merged = upsert(lake.curated(table), passing, spec.key, spec.order, spec.merge_order)
-            lake.write_curated(merged, table)
+            lake.merge_into(table, passing)
             before = lake.read_snapshot("resolved", table, spec.schema)
             lake.write_snapshot(before.unionByName(passing.select(*spec.columns)), "resolved", table)
     finally:

@@ -33,10 +33,13 @@ def run_date(today: dt.date | None = None) -> str:
 class Lake:
     """Versioned curated tables, quarantine and report publications under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None):
+    def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None, table_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_date = run_date(today)
+        if table_format not in ("parquet", "delta"):
+            raise ValueError(f"unknown table format {table_format!r}")
+        self.table_format = table_format
 
     # -- snapshots -----------------------------------------------------------------------------------
     def _versions(self, area: str, name: str) -> list[int]:
@@ -77,6 +80,11 @@ class Lake:
     def curated(self, table: str) -> DataFrame:
         """Current curated table (empty with the declared schema before the first load)."""
         spec = SPECS[table]
+        if self.table_format == "delta":
+            path = f"{self.root}/curated/{table}"
+            if not storage.exists(self.spark, f"{path}/_delta_log"):
+                return self.spark.createDataFrame([], spec.schema)
+            return self.spark.read.format("delta").load(path).select(*spec.columns)
         df = self.read_snapshot("curated", table)
         if df is None:
             return self.spark.createDataFrame([], spec.schema)
@@ -85,6 +93,39 @@ class Lake:
     def has_curated(self, table: str) -> bool:
         return self.current_path("curated", table) is not None
 
+    def merge_into(self, table: str, batch: DataFrame) -> None:
+        """Upsert a checked batch into the curated table by the table's key and order.
+
+        Parquet: the merged table is written as a new committed snapshot. Delta:
+        a MERGE rewrites only the files holding matched keys; with an ordering,
+        a stored row is replaced only by a greater incoming row.
+        """
+        from examflow.operators.dedupe import pick_per_key
+        from examflow.operators.upsert import upsert
+        spec = SPECS[table]
+        if self.table_format == "parquet":
+            self.write_curated(upsert(self.curated(table), batch, spec.key, spec.order, spec.merge_order), table)
+            return
+        try:
+            from delta.tables import DeltaTable
+        except ImportError as exc:
+            raise RuntimeError("table_format='delta' needs the delta-spark package") from exc
+        path = f"{self.root}/curated/{table}"
+        source = pick_per_key(batch.select(*spec.columns), spec.key, spec.order)
+        if not DeltaTable.isDeltaTable(self.spark, path):
+            source.write.format("delta").save(path)
+            return
+        rank = list(spec.order) + [c for c in spec.columns if c not in spec.key and c not in spec.order]
+        merge = DeltaTable.forPath(self.spark, path).alias("t").merge(
+            source.alias("s"), " AND ".join(f"t.{k} = s.{k}" for k in spec.key))
+        if spec.merge_order:
+            newer = (f"struct({', '.join('s.' + c for c in rank)}) > "
+                     f"struct({', '.join('t.' + c for c in rank)})")
+            merge = merge.whenMatchedUpdateAll(condition=newer)
+        else:
+            merge = merge.whenMatchedUpdateAll()
+        merge.whenNotMatchedInsertAll().execute()
+
     def write_curated(self, df: DataFrame, table: str) -> str:
         spec = SPECS[table]
         if spec.partition_by == ("visit_date",):

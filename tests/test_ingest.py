@@ -1,6 +1,7 @@
 """Batch loading: results against DuckDB SQL and the load laws."""
 
 import datetime as dt
+import importlib.util
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,11 @@ def test_late_answer_never_replaces_newer(spark):
     ingest.load_table(lake, "answer", older)
     rows = lake.curated("answer").collect()
     assert len(rows) == 1 and rows[0].choice_id == 112
+
+
+def test_delta_format_needs_its_package(spark):
+    if importlib.util.find_spec("delta") is not None:
+        pytest.skip("delta-spark is installed")
+    lake = Lake(spark, new_work_dir(spark, "delta"), table_format="delta")
+    with pytest.raises(RuntimeError, match="delta-spark"):
+        lake.merge_into("test", read_table(spark, data_dir("sf0.001"), "test"))
