@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators.integrity import Check, check_foreign_keys, rejected_rows, valid_rows
-from examflow.operators.running import running_sum
+from examflow.operators.keys import assign_keys
 from examflow.session import new_work_dir
 from examflow.sources import storage
 from examflow.sources.lake import Lake
@@ -134,30 +134,13 @@ def next_key_values(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-_FIRST_BUCKET = -(2 ** 62)
+SESSION_KEY_ORDER = ["session_start_time", "student_id", "test_id", "question_id", "session_end_time",
+                     "processed_time"]
 
 
 def assign_session_keys(session_log: DataFrame) -> DataFrame:
-    """Give rows without a session_id consecutive ids above the highest existing one.
-
-    Numbering is distributed: rows are cut into minute buckets of their start
-    time (the leading sort column), bucket counts get prefix offsets that start
-    after the existing maximum, and a window inside each bucket numbers its
-    rows. No single task sees more than one bucket.
-    """
-    order = ["session_start_time", "student_id", "test_id", "question_id", "session_end_time", "processed_time"]
-    cols = session_log.columns
-    keyed = session_log.where(F.col("session_id").isNotNull())
-    missing = session_log.where(F.col("session_id").isNull())
-    start_bucket = F.coalesce(F.floor(F.unix_seconds("session_start_time") / 60), F.lit(_FIRST_BUCKET + 1))
-    existing_max = session_log.agg(F.coalesce(F.max("session_id"), F.lit(0)).cast("bigint").alias("_n")).select(
-        *[F.lit(None).cast(session_log.schema[c].dataType).alias(c) for c in cols],
-        F.lit(_FIRST_BUCKET).cast("bigint").alias("_b"), "_n", F.lit(True).alias("_seed"))
-    rows = missing.select(*cols, start_bucket.cast("bigint").alias("_b"), F.lit(1).cast("bigint").alias("_n"),
-                          F.lit(False).alias("_seed"))
-    numbered = running_sum(existing_max.unionByName(rows), order, "_n", F.col("_b"), "_id")
-    assigned = numbered.where(~F.col("_seed")).withColumn("session_id", F.col("_id")).select(*cols)
-    return keyed.unionByName(assigned)
+    """Give stored visits without a session_id consecutive ids above the highest existing one."""
+    return assign_keys(session_log, "session_id", SESSION_KEY_ORDER)
 
 
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------
