@@ -8,6 +8,7 @@ from tests.helpers import assert_same, data_dir, duck
 CASES = {
     "login_session_activity": (sessions.login_session_activity_job, sessions.LOGIN_SESSION_ACTIVITY_SQL),
     "question_transitions": (activity.question_transitions_job, activity.QUESTION_TRANSITIONS_SQL),
+    "attempt_timeline": (sessions.attempt_timeline_job, sessions.ATTEMPT_TIMELINE_SQL),
 }
 
 
