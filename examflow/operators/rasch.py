@@ -30,8 +30,9 @@ def _p(theta: str, b: str) -> F.Column:
 def _newton(joined: DataFrame, key: str, param: str, sign: float, omega: float) -> DataFrame:
     """One (over-relaxed) Newton step per ``key`` for its penalised parameter."""
     grad = F.sum(F.col("y") - F.col("p")) * F.lit(sign) + F.first(param)
-    return joined.groupBy(key).agg(
-        (F.first(param) - F.lit(omega) * grad / (F.sum(F.col("p") * (1 - F.col("p"))) + 1.0)).alias(param))
+    step = F.lit(-omega) * grad / (F.sum(F.col("p") * (1 - F.col("p"))) + 1.0)
+    return joined.groupBy(key).agg(step.alias("_step"), F.first(param).alias("_old")).select(
+        key, (F.col("_old") + F.col("_step")).alias(param), "_step")
 
 
 def _relaxation(previous: float | None, largest: float, omega: float, i: int) -> float:
@@ -79,16 +80,14 @@ def fit_rasch(responses: DataFrame, work_dir: str, *, tol: float = 1e-5,
                                        "student_id", "theta", -1.0, omega), "theta", i)
             new_b = stored(_newton(d.join(new_theta, "student_id").join(b, "question_id")
                                    .withColumn("p", _p("theta", "b")), "question_id", "b", 1.0, omega), "b", i)
-            moves = (new_theta.join(theta.withColumnRenamed("theta", "old"), "student_id")
-                     .select(F.col("theta").alias("x"), (F.col("theta") - F.col("old")).alias("dx"))
-                     .unionByName(new_b.join(b.withColumnRenamed("b", "old"), "question_id")
-                                  .select(F.col("b").alias("x"), (F.col("b") - F.col("old")).alias("dx"))))
+            moves = (new_theta.select(F.col("theta").alias("x"), F.col("_step").alias("dx"))
+                     .unionByName(new_b.select(F.col("b").alias("x"), F.col("_step").alias("dx"))))
             stats = moves.agg(F.sum("x").alias("s"), F.count("*").alias("n"),
                               F.max(F.abs("dx")).alias("m"), F.min("dx").alias("lo"), F.max("dx").alias("hi")).first()
             # the likelihood ignores a common shift, so move everything to the penalty's minimum
             shift = -stats.s / stats.n if stats.n else 0.0
-            theta = new_theta.withColumn("theta", F.col("theta") + F.lit(shift))
-            b = new_b.withColumn("b", F.col("b") + F.lit(shift))
+            theta = new_theta.select("student_id", (F.col("theta") + F.lit(shift)).alias("theta"))
+            b = new_b.select("question_id", (F.col("b") + F.lit(shift)).alias("b"))
             largest = max(abs((stats.lo or 0.0) + shift), abs((stats.hi or 0.0) + shift)) if stats.n else 0.0
             if largest < tol:
                 return theta, b
