@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examflow.functions.time import utc_hour
+from examflow.operators.sequence import number_and_lag
 from examflow.plans.base import (
     FINAL_ANSWERS_SQL,
     PAIR,
@@ -68,18 +69,19 @@ def distinct_visits(v: DataFrame) -> DataFrame:
 
 
 def question_navigation(v: DataFrame) -> DataFrame:
-    """Each student's page moves in time order (across all their tests)."""
+    """Each student's page moves in time order (across all their tests).
+
+    Numbered per (student, hour of the visit) with carried offsets, so even a
+    student with a very large share of all visits spreads over many tasks.
+    """
     moments = distinct_visits(v)
-    w = Window.partitionBy("student_id").orderBy("session_start_time", "question_id")
-    prev = F.lag("question_id").over(w)
-    return moments.select(
-        "question_id", "student_id", "session_start_time",
-        prev.alias("prev_question_id"),
-        F.row_number().over(w).alias("row_num"),
-    ).withColumn(
-        "change_status",
+    hour = F.floor(F.unix_seconds("session_start_time") / 3600)
+    numbered = number_and_lag(moments, ["student_id"], ["session_start_time", "question_id"], "question_id", hour,
+                              "row_num", "prev_question_id")
+    return numbered.select(
+        "question_id", "student_id", "session_start_time", "prev_question_id", "row_num",
         F.when(F.col("prev_question_id").isNotNull() & (F.col("prev_question_id") != F.col("question_id")),
-               F.lit("Question visited")).otherwise(F.lit("No changed")),
+               F.lit("Question visited")).otherwise(F.lit("No changed")).alias("change_status"),
     )
 
 
