@@ -89,3 +89,16 @@ def test_answer_merge_replay_is_idempotent(spark):
     assert spark_rows(lake.curated("answer"))[1] == once
     merge(batch.limit(10), 1)
     assert spark_rows(merge.current())[1] == once
+
+
+def test_keyed_result_log_and_compaction(spark):
+    lake = Lake(spark, new_work_dir(spark, "keyed"), today=dt.date(2025, 3, 31))
+    result = live.KeyedResult(lake, "progress", ["test_id"])
+    schema = "test_id bigint, visits bigint"
+    result.merge(spark.createDataFrame([(1, 5), (2, 3)], schema), 0)
+    result.merge(spark.createDataFrame([(1, 7)], schema), 1)
+    result.merge(spark.createDataFrame([(1, 99)], schema), 1)  # replay of batch 1 writes nothing
+    assert sorted(tuple(r) for r in result.read().collect()) == [(1, 7), (2, 3)]
+    result.compact()
+    result.merge(spark.createDataFrame([(2, 4)], schema), 2)
+    assert sorted(tuple(r) for r in result.read().collect()) == [(1, 7), (2, 4)]
