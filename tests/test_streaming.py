@@ -33,8 +33,9 @@ def test_stream_answer_upsert_equals_batch_load(spark, folder):
     assert_same(live.stream_answer_upsert_job(spark, root), duck(root), live.STREAM_ANSWER_UPSERT_SQL)
 
 
-def test_live_session_stats_bounds(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_session_stats_bounds(spark, folder):
+    root = data_dir(folder)
     got = {r.window_start: r for r in live.live_session_stats_job(spark, root).collect()}
     events = dedupe_visit_events(parse_visit_messages(Tables(spark, root).visit_messages, keep_broker_columns=True))
     msgs = parse_visit_messages(Tables(spark, root).visit_messages, keep_broker_columns=True).where("is_valid")
