@@ -152,3 +152,15 @@ def test_top_questions_per_test(world):
     stats = reports.question_stats(world["question"], world["choice"], world["answer"], world["v"])
     top = reports.top_questions(stats, k=1, question=world["question"])
     assert rows(top.where("metric = 'correct'"), "test_id", "question_id") == [(1, 11), (2, 21)]
+
+
+def test_login_session_activity(world):
+    r = sessions.login_session_activity(world["v"], world["answer"], world["user_session_log"])
+    got = rows(r, "student_id", "login_time", "visits", "visits_in_session", "visits_after_expiry",
+               "answer_events", "answers_after_expiry")
+    assert got == [
+        (1, at(10, 50), 3, 3, 0, 3, 0),
+        (2, at(12, 0), 2, 1, 1, 1, 1),
+        (4, at(13, 50), 1, 1, 0, 1, 0),
+        (4, at(15, 20), 1, 1, 0, 1, 1),
+    ]
