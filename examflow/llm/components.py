@@ -22,21 +22,23 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     round is written to the shared checkpoint folder, so a lost executor costs one round at most.
     """
     spark, work = links.sparkSession, new_work_dir(links.sparkSession, "components")
-    now = (links.where(F.col(a) != F.col(b))
-           .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    now = saved(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "0")
     state, rounds = None, 0
     while True:
-        path = f"{work}/{rounds}"
-        now.write.parquet(path)
-        now = spark.read.parquet(path)
-        # the sum may wrap around
-        found = now.agg(F.count(F.lit(1)), F.expr("sum(try_divide(xxhash64(u, v), 4294967296))")).first()
+        # hashes are cut so that their sum cannot overflow
+        found = now.agg(F.count(F.lit(1)), F.sum(F.shiftright(F.xxhash64("u", "v"), 31))).first()
         if found == state or not found[0]:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
         state, rounds = found, rounds + 1
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.join(_nearest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        large = saved(both.join(_nearest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct(),
+                      f"{rounds}-large")
         least = _nearest(large)
-        now = (large.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-               .unionByName(least.withColumnRenamed("least", "v")).where("u != v").distinct())
+        now = saved(large.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+                    .unionByName(least.withColumnRenamed("least", "v")).where("u != v").distinct(), str(rounds))
