@@ -79,7 +79,7 @@ def _plain(text: Column) -> Column:
 def _sentences(text: Column) -> Column:
     whole = F.regexp_replace(F.regexp_replace(text, _ABBREVIATED, "$1 "), _WRAPPED, " ")
     parts = F.regexp_replace(F.lower(F.regexp_replace(whole, _BREAK, "\n")), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(parts, r"\n"), F.trim)
+    return F.transform(F.split(parts, r"\n"), lambda sentence: F.trim(sentence))
 
 
 def _normalised(spark: SparkSession, sentences: list[tuple[str, str]]) -> dict[str, str]:
