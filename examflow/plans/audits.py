@@ -155,6 +155,21 @@ def visits_after_submission(v: DataFrame, test_assignment: DataFrame) -> DataFra
                     .cast("bigint").alias("minutes_after")))
 
 
+def question_dwell_outliers(v: DataFrame, times: int = 10) -> DataFrame:
+    """Visits that lasted more than ``times`` the typical (median) duration of their question.
+
+    Only visits that end after they start count. The median is taken per question in microseconds, from
+    counts of equal durations that combine before the shuffle.
+    """
+    lasting = v.withColumn("_micros", micros_between("session_start_time", "session_end_time")).where("_micros > 0")
+    typical = lasting.groupBy("question_id").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _micros)").cast("bigint").alias("_typical"))
+    return (lasting.join(typical, "question_id").where(F.col("_micros") > times * F.col("_typical"))
+            .select("session_id", "test_id", "student_id", "question_id", "session_start_time",
+                    (F.col("_micros") / 1e6).alias("duration_seconds"), (F.col("_typical") / 1e6).alias("typical_seconds"),
+                    (F.col("_micros") / F.col("_typical")).alias("times_typical")))
+
+
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------
 
 def skip_ahead_violations_job(spark, root: str) -> DataFrame:
@@ -197,6 +212,10 @@ def visits_after_submission_job(spark, root: str) -> DataFrame:
 
 
 
+def question_dwell_outliers_job(spark, root: str) -> DataFrame:
+    return question_dwell_outliers(visits(Tables(spark, root).session_log))
+
+
 # ---- expected results as DuckDB SQL, used by the tests ---------------------------------------------
 
 SKIP_AHEAD_VIOLATIONS_SQL = f"""
@@ -288,3 +307,12 @@ WITH o AS (SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))
 SELECT email, count(*) AS students, list_sort(list(student_id)) AS student_ids FROM o
 WHERE email IS NOT NULL AND email <> '' GROUP BY email HAVING count(*) >= 2
 """
+
+QUESTION_DWELL_OUTLIERS_SQL = f"""
+WITH v AS (SELECT *, epoch_us(session_end_time) - epoch_us(session_start_time) AS micros FROM ({VISITS_SQL}) x
+           WHERE session_end_time > session_start_time),
+t AS (SELECT question_id, quantile_disc(micros, 0.5) AS typical FROM v GROUP BY question_id)
+SELECT session_id, test_id, student_id, v.question_id, session_start_time, micros / 1e6 AS duration_seconds,
+       typical / 1e6 AS typical_seconds, micros / typical AS times_typical
+FROM v JOIN t ON v.question_id = t.question_id WHERE micros > 10 * typical
+"""

@@ -37,6 +37,12 @@ def parent_checks(lake: Lake, table: str) -> list[Check]:
             for fk in SPECS[table].foreign_keys]
 
 
+def not_yet_quarantined(lake: Lake, table: str, rejected: DataFrame) -> DataFrame:
+    """The rejected rows that no earlier load has stored, so that a second or retried load adds nothing."""
+    stored = lake.quarantine(table).select(*rejected.columns).distinct()
+    return rejected.join(stored, [rejected[c].eqNullSafe(stored[c]) for c in rejected.columns], "left_anti")
+
+
 def load_table(lake: Lake, table: str, landing: DataFrame) -> LoadResult:
     """Check, quarantine and upsert one landing batch; returns loaded and rejected counts.
 
@@ -51,7 +57,7 @@ def load_table(lake: Lake, table: str, landing: DataFrame) -> LoadResult:
         rejected = rejected_rows(checked)
         n_rejected = rejected.count()
         if n_rejected:
-            lake.write_quarantine(rejected, table)
+            lake.write_quarantine(not_yet_quarantined(lake, table, rejected), table)
         lake.merge_into(table, valid_rows(checked))
     finally:
         checked.unpersist()

@@ -9,19 +9,19 @@ the reports do not each recompute it.
 The incremental daily report keeps, between runs, the per-(test, student,
 question) first start, last end and visit count (as append-only partials),
 the set of visit ids already counted, and per (start date, end date) how many
-rows carry each test, student and question. A run reads only rows stored
-after the previous run, turns the new visits into +1/-1 changes of those
-counts, and derives the report from the counts alone.
+rows carry each test, student and question. A run takes the newly stored
+rows, turns the visits not yet counted into +1/-1 changes of those counts,
+and derives the report from the counts alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from examflow.functions.time import utc_date
 from examflow.plans import reports
@@ -91,7 +91,7 @@ def publish_hourly(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
 class IncrementalDailyStats:
     """daily_session_stats kept current from newly stored visit rows.
 
-    Run ``n`` writes ``<root>/run=n/{ids,partials,counts,mark}`` and then a
+    Run ``n`` writes ``<root>/run=n/{ids,partials,counts}`` and then a
     ``_COMMITTED`` marker; only committed runs are part of the state, so a
     failed run is simply ignored by the next one.
     """
@@ -115,15 +115,15 @@ class IncrementalDailyStats:
             return self.spark.createDataFrame([], self._PARTIALS)
         return self.spark.read.schema(self._PARTIALS).parquet(*paths)
 
-    def _seen_ids(self, dates: list) -> DataFrame:
-        """Visit ids already counted, read only for the visit dates of the new rows."""
-        paths = [f"{self.root}/run={r}/ids" for r in self._runs()]
-        if not paths or not dates:
-            return self.spark.createDataFrame([], "session_id bigint")
-        # each run's folder is read on its own: a run without new visits has no date partitions
-        parts = [self.spark.read.schema("session_id bigint, visit_date date").parquet(p)
-                 .where(F.col("visit_date").isin(dates)).select("session_id") for p in paths]
-        return reduce(DataFrame.unionByName, parts)
+    def _seen_ids(self) -> DataFrame:
+        """Ids of all visits already counted: the latest fold and later runs."""
+        runs = self._runs()
+        folded = [r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/ids_folded/_SUCCESS")]
+        start = folded[-1] if folded else None
+        paths = ([f"{self.root}/run={start}/ids_folded"] if start else []) + [
+            f"{self.root}/run={r}/ids" for r in runs if start is None or r > start]
+        return (self.spark.read.schema("session_id bigint").parquet(*paths) if paths
+                else self.spark.createDataFrame([], "session_id bigint"))
 
     def _read_last(self, part: str, schema: str) -> DataFrame:
         runs = self._runs()
@@ -134,21 +134,14 @@ class IncrementalDailyStats:
     _PARTIALS = ("test_id bigint, student_id bigint, question_id bigint, first_start timestamp, "
                  "last_end timestamp, n bigint")
     _COUNTS = "d1 date, d2 date, kind string, value bigint, n bigint"
-    _MARK = "mark timestamp"
-
-    def high_water_mark(self):
-        row = self._read_last("mark", self._MARK).first()
-        return row.mark if row else None
 
     def run(self, session_log: DataFrame) -> None:
-        """Fold rows stored after the last run into the kept state."""
-        mark = self.high_water_mark()
-        fresh = session_log if mark is None else session_log.where(F.col("processed_time") > F.lit(mark))
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        # a retried copy repeats its visit's start, so only the new rows' visit dates need the seen ids
-        dates = [r[0] for r in fresh.select(utc_date("session_start_time")).distinct().collect()
-                 if r[0] is not None]
-        new_v = visits(fresh).join(self._seen_ids(dates), "session_id", "left_anti")
+        """Fold newly stored rows into the kept state.
+
+        Rows are new by their visit id alone, whatever their storage time or date, so rows may be passed
+        again and in any order. Of copies that reach different runs, the one counted first stays.
+        """
+        new_v = visits(session_log).join(self._seen_ids(), "session_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         delta = new_v.groupBy(*TRIPLE).agg(F.min("session_start_time").alias("first_start"),
                                            F.max("session_end_time").alias("last_end"), F.count("*").alias("n"))
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,26 +169,28 @@ class IncrementalDailyStats:
             counts = counts.unionByName(c)
         counts = (counts.groupBy("d1", "d2", "kind", "value").agg(F.sum("n").cast("bigint").alias("n"))
                   .where(F.col("n") != 0))
-        new_mark = fresh.agg(F.max("processed_time").alias("mark"))
         runs = self._runs()
         taken = [int(d.split("=")[1]) for d in storage.list_dirs(self.spark, self.root) if d.startswith("run=")]
         n = max(taken, default=0) + 1
         base = f"{self.root}/run={n}"
         try:
-            (new_v.select("session_id", utc_date("session_start_time").alias("visit_date"))
-             .write.partitionBy("visit_date").parquet(f"{base}/ids"))
+            new_v.select("session_id").write.parquet(f"{base}/ids")
             delta.write.parquet(f"{base}/partials")
             counts.write.parquet(f"{base}/counts")
-            if mark is not None:
-                new_mark = new_mark.select(F.coalesce(F.col("mark"), F.lit(mark)).alias("mark"))
-            new_mark.write.parquet(f"{base}/mark")
             storage.write_marker(self.spark, f"{base}/_COMMITTED", str(len(runs) + 1))
         finally:
-            fresh.unpersist()
+            new_v.unpersist()
             delta.unpersist()
 
+    def run_new_files(self, folder: str, schema: T.StructType) -> None:
+        """Fold the files stored in the visit log's ``folder`` since the last call; older files are not read."""
+        files = self.spark.readStream.schema(schema).parquet(folder)
+        query = (files.writeStream.option("checkpointLocation", f"{self.root}/_checkpoint").trigger(availableNow=True)
+                 .foreachBatch(lambda batch, _: self.run(batch)).start())
+        query.awaitTermination()
+
     def compact(self) -> None:
-        """Fold all per-run partial aggregates into one, stored with the latest run."""
+        """Fold the runs' partial aggregates and visit ids into one each, stored with the latest run."""
         runs = self._runs()
         if not runs:
             return
@@ -203,6 +198,7 @@ class IncrementalDailyStats:
             F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
             F.sum("n").cast("bigint").alias("n"))
         folded.write.parquet(f"{self.root}/run={runs[-1]}/partials_folded")
+        self._seen_ids().write.parquet(f"{self.root}/run={runs[-1]}/ids_folded")
 
     def result(self) -> DataFrame:
         """The daily activity report from the kept counts."""

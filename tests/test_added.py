@@ -1,13 +1,14 @@
-"""Per-login session activity and page transitions against DuckDB SQL."""
+"""Per-login session activity, page transitions and dwell outliers against DuckDB SQL."""
 
 import pytest
 
-from examflow.plans import activity, sessions
+from examflow.plans import activity, audits, sessions
 from tests.helpers import assert_same, data_dir, duck
 
 CASES = {
     "login_session_activity": (sessions.login_session_activity_job, sessions.LOGIN_SESSION_ACTIVITY_SQL),
     "question_transitions": (activity.question_transitions_job, activity.QUESTION_TRANSITIONS_SQL),
+    "question_dwell_outliers": (audits.question_dwell_outliers_job, audits.QUESTION_DWELL_OUTLIERS_SQL),
     "attempt_timeline": (sessions.attempt_timeline_job, sessions.ATTEMPT_TIMELINE_SQL),
 }
 

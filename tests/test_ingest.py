@@ -101,3 +101,15 @@ def test_delta_format_needs_its_package(spark):
     lake = Lake(spark, new_work_dir(spark, "delta"), table_format="delta")
     with pytest.raises(RuntimeError, match="delta-spark"):
         lake.merge_into("test", read_table(spark, data_dir("sf0.001"), "test"))
+
+
+def test_second_load_quarantines_nothing_anew(spark):
+    root = data_dir("odd")
+    lake = Lake(spark, new_work_dir(spark, "requarantine"), today=dt.date(2025, 4, 1))
+    tables = ("test", "question")
+    first = ingest.load_landing(spark, root, lake, tables)
+    stored = spark_rows(lake.quarantine("question"))[1]
+    assert len(stored) == first[1].rejected_rows > 0
+    lake = Lake(spark, lake.root, today=dt.date(2025, 4, 2))
+    assert ingest.load_landing(spark, root, lake, tables) == first
+    assert len(lake.quarantine("question").collect()) == len(stored)

@@ -55,3 +55,34 @@ def test_incremental_daily_report_over_three_runs(spark):
             job.compact()
     want = reports.daily_session_stats(reports.session_stats(visits(log)))
     assert spark_rows(job.result())[1] == spark_rows(want.select(*job.result().columns))[1]
+
+
+def test_incremental_daily_report_counts_every_visit_once(spark):
+    at = lambda day, hour=9: dt.datetime(2025, 3, day, hour)
+    schema = ("session_id long, test_id long, student_id long, question_id long, session_start_time timestamp, "
+              "session_end_time timestamp, processed_time timestamp")
+    runs = [
+        [(1, 1, 1, 1, at(3), at(3, 10), at(5))],
+        [(2, 1, 2, 1, at(3), at(3, 10), at(5))],  # the same storage time as the run before
+        [(3, 1, 3, 1, at(4), at(4, 10), at(4))],  # stored with an older time
+        [(1, 1, 1, 1, at(9), at(9, 10), at(6))],  # a copy of the first visit with another date
+    ]
+    job = publish.IncrementalDailyStats(spark, new_work_dir(spark, "incremental"))
+    for number, rows in enumerate(runs):
+        job.run(spark.createDataFrame(rows, schema))
+        if number == 1:
+            job.compact()
+    log = spark.createDataFrame(sum(runs, []), schema)
+    want = reports.daily_session_stats(reports.session_stats(visits(log)))
+    assert spark_rows(job.result())[1] == spark_rows(want.select(*job.result().columns))[1]
+
+
+def test_incremental_daily_report_reads_new_files_once(spark):
+    log = Tables(spark, data_dir("sf0.001")).session_log
+    folder = new_work_dir(spark, "visit-log")
+    job = publish.IncrementalDailyStats(spark, new_work_dir(spark, "incremental"))
+    for part in (0, 1):
+        log.where(F.col("student_id") % 2 == part).write.mode("append").parquet(folder)
+        job.run_new_files(folder, log.schema)
+    want = reports.daily_session_stats(reports.session_stats(visits(log.where("student_id is not null"))))
+    assert spark_rows(job.result())[1] == spark_rows(want.select(*job.result().columns))[1]

@@ -1,12 +1,13 @@
 """Streaming jobs: equal to their batch definitions, restart-safe, estimates in bound."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from examflow.session import new_work_dir
-from examflow.sources.lake import Lake
+from examflow.sources.lake import CommittedBatches, Lake
 from examflow.sources.streams import read_visit_stream
 from examflow.streaming import ingest as si
 from examflow.streaming import live
@@ -14,6 +15,8 @@ from examflow.streaming.visits import dedupe_visit_events, parse_visit_messages
 from examflow.sources.tables import Tables
 from tests.helpers import assert_same, data_dir, duck, spark_rows
 
+MESSAGES = "key string, value string, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_live_test_progress_equals_batch(spark, folder):
@@ -103,3 +106,21 @@ def test_keyed_result_log_and_compaction(spark):
     result.compact()
     result.merge(spark.createDataFrame([(2, 4)], schema), 2)
     assert sorted(tuple(r) for r in result.read().collect()) == [(1, 7), (2, 4)]
+
+
+def test_alerts_use_logins_stored_between_batches(spark):
+    work = new_work_dir(spark, "late-logins")
+    at = lambda minute: dt.datetime(2025, 3, 3, 9, minute)
+    out = CommittedBatches(spark, f"{work}/alerts")
+    read_logins = lambda: spark.read.parquet(f"{work}/logins")
+    for visit, login in enumerate((at(0), at(40))):
+        spark.createDataFrame([(visit, 1, 1, login)], "user_session_id long, test_id long, student_id long, session_timestamp timestamp"
+                              ).write.mode("append").parquet(f"{work}/logins")
+        # a made-up answer five minutes after the login
+        value = json.dumps({"session_id": visit, "student_id": 1, "test_id": 1, "question_id": 1, "choice_id": 1,
+                            "session_start_time": login.isoformat(), "session_end_time": (login + dt.timedelta(minutes=5)).isoformat()})
+        spark.createDataFrame([("1", value, "page_visits", 0, visit, login, 0)], MESSAGES).write.mode("append").parquet(f"{work}/messages")
+        stream = spark.readStream.schema(MESSAGES).parquet(f"{work}/messages")
+        live.start_expired_alerts(stream, read_logins, out, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    got = out.read("session_id long, label string, login_time timestamp").collect()
+    assert sorted((r.session_id, r.label) for r in got) == [(0, "in_session"), (1, "in_session")]
