@@ -159,6 +159,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text
     return _saved(both.where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b"), f"{work}-links")
 
 
+def _ungrouped(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of sketches whose sets are in more than one group, with each set's ``component``."""
+    grouped = held.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
+    apart = (grouped.groupBy("sketch").agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
+             .where("_least != _most").select("sketch"))
+    return grouped.join(apart, "sketch")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, partners: int = 8,
                       common: int = 64) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 3/4 or more between their word ``n``-grams.
@@ -168,8 +177,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     smallest key that links reach. Null and empty texts have no n-grams and no links. Other columns are ignored.
 
     Equal sets count as one from the start. Sets that share a sketch are first compared with up to ``partners``
-    others each, which joins large groups of copies; then all those that share a sketch but are not yet in one
-    group are compared. Sketches shared by over ``common`` sets come from passages that many documents quote;
+    others each, which joins large groups of copies, and then with a neighbour from another group in every sketch,
+    which joins most stragglers; last, all those that share a sketch but are not yet in one group are compared. Sketches shared by over ``common`` sets come from passages that many documents quote;
     sets that have few of them are found by their other sketches and leave them.
     """
     work = new_work_dir(docs.sparkSession, "ngram-join")
@@ -198,13 +207,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = _verified(near.select(*ordered), sets, docs, key, text, n, f"{work}/near")
     groups = connected_components(links, "a", "b")
 
-    grouped = held.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    apart = (grouped.groupBy("sketch").agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
-             .where("_least != _most").select("sketch"))
-    left = _saved(grouped.join(apart, "sketch"), f"{work}/open")
-    one = left.select("sketch", F.struct("set", "size", "bits", "component").alias("x"))
-    two = left.select("sketch", F.struct("set", "size", "bits", "component").alias("y"))
+    # every set next to one of another group in each of its sketches
+    left = _saved(_ungrouped(held, groups), f"{work}/open")
+    that = F.struct("set", "size", "bits", "component")
+    near = (left.select(that.alias("x"), F.lag(that).over(dealt).alias("y"))
+            .where((F.col("x.component") != F.col("y.component")) & _alike("x", "y")))
+    links = links.unionByName(_verified(near.select(*ordered), sets, docs, key, text, n, f"{work}/next"))
+    groups = connected_components(links, "a", "b")
+
+    left = _saved(_ungrouped(left.drop("component"), groups), f"{work}/apart")
+    one, two = left.select("sketch", that.alias("x")), left.select("sketch", that.alias("y"))
     rest = one.join(two, "sketch").where((F.col("x.component") < F.col("y.component")) & _alike("x", "y"))
     more = _verified(rest.select(*ordered), sets, docs, key, text, n, f"{work}/rest")
     groups = connected_components(links.unionByName(more), "a", "b")
