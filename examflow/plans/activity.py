@@ -34,6 +34,17 @@ def attempt_times(v: DataFrame) -> DataFrame:
     )
 
 
+def attempt_activity(v: DataFrame) -> DataFrame:
+    """``attempt_times`` with the number of visits and of distinct questions visited, from one grouping."""
+    return v.groupBy(*PAIR).agg(
+        F.min("session_start_time").alias("test_start_time"),
+        F.max("session_end_time").alias("test_end_time"),
+        F.sum("hrs").cast(hrs_type(v)).alias("total_time_taken_in_hrs"),
+        F.count("*").alias("visits"),
+        F.count_distinct("question_id").alias("questions_visited"),
+    )
+
+
 def question_spans(v: DataFrame) -> DataFrame:
     """Per (test, student, question): first start, last end, summed visit hours."""
     return v.groupBy(*TRIPLE).agg(

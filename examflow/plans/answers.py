@@ -1,5 +1,6 @@
-"""Answer analyses: how answers change, how options are chosen, attempt
-scores, the one-line attempt summary and the nested funnel of stages.
+"""Answer analyses: how answers change, how options are chosen, how well
+questions tell strong from weak students, attempt scores, the one-line attempt
+summary and the nested funnel of stages.
 """
 
 from __future__ import annotations
@@ -7,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examflow.plans.activity import attempt_times
+from examflow.plans.activity import attempt_activity
 from examflow.plans.base import (
     ANSWER_KEY_SQL,
     ATTEMPT_TIMES_SQL,
@@ -63,6 +64,34 @@ def choice_distribution(question: DataFrame, choice: DataFrame, answer: DataFram
                     F.coalesce(F.col("is_key"), F.lit(False)).alias("is_correct")))
 
 
+def item_analysis(question: DataFrame, choice: DataFrame, answer: DataFrame) -> DataFrame:
+    """Per test and question with a key: answers, share correct, and discrimination.
+
+    Discrimination is the correlation between answering the question correctly and the number of other
+    questions of the test that the student answered correctly. Near zero, the question does not tell strong
+    from weak students; below zero, its key may be wrong. It is NULL where either figure never varies. The
+    sums behind it are exact, so it does not depend on the order of the rows.
+    """
+    key = answer_key(question, choice)
+    items = test_questions(question).join(key, "question_id", "left_semi")
+    right = F.coalesce(F.col("is_key"), F.lit(False)).cast("bigint")
+    scored = (final_answers(answer).join(items, ["test_id", "question_id"], "left_semi")
+              .join(key_flags(key), ["question_id", "choice_id"], "left").select(*TRIPLE, right.alias("x"))
+              .withColumn("y", F.sum("x").over(Window.partitionBy(*PAIR)) - F.col("x")))
+    sums = scored.groupBy("test_id", "question_id").agg(
+        F.count("*").alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"),
+        F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+
+    def spread(ab, a, b):
+        n, ab, a, b = (F.col(c).cast("decimal(19,0)") for c in ("n", ab, a, b))
+        return (n * ab - a * b).cast("double")
+    varying = spread("x", "x", "x") * spread("yy", "y", "y")  # x is 0 or 1, so it is its own square
+    return items.join(sums, ["test_id", "question_id"], "left").select(
+        "test_id", "question_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("answers"),
+        (F.col("x") / F.col("n")).alias("correct_share"),
+        F.when(varying > 0, spread("xy", "x", "y") / F.sqrt(varying)).alias("discrimination"))
+
+
 def attempt_scores(answer: DataFrame, question: DataFrame, choice: DataFrame) -> DataFrame:
     """Per attempt with standing answers: answered and correct questions of the test, and the score."""
     tq = test_questions(question).withColumn("in_test", F.lit(True))
@@ -89,9 +118,6 @@ def attempt_summary(test: DataFrame, test_assignment: DataFrame, question: DataF
     """
     v = visits(session_log)
     pairs = assigned_pairs(test_assignment).select(*PAIR, "submission_date")
-    times = attempt_times(v)
-    visit_counts = v.groupBy(*PAIR).agg(F.count("*").alias("visits"),
-                                        F.count_distinct("question_id").alias("questions_visited"))
     scores = attempt_scores(answer, question, choice).select(*PAIR, "answered", "correct", "score_pct")
     login_counts = (user_session_log.where(F.col("test_id").isNotNull())
                     .groupBy(*PAIR).agg(F.count_distinct("session_timestamp").alias("logins")))
@@ -102,7 +128,7 @@ def attempt_summary(test: DataFrame, test_assignment: DataFrame, question: DataF
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return (pairs.join(times, PAIR, "left").join(visit_counts, PAIR, "left").join(scores, PAIR, "left")
+    return (pairs.join(attempt_activity(v), PAIR, "left").join(scores, PAIR, "left")
             .join(login_counts, PAIR, "left").join(late, PAIR, "left").join(deadlines, "test_id", "left")
             .select(*PAIR, "submission_date", "test_start_time", "test_end_time", "total_time_taken_in_hrs",
                     zero("visits").alias("visits"), zero("questions_visited").alias("questions_visited"),
@@ -161,6 +187,11 @@ def choice_distribution_job(spark, root: str) -> DataFrame:
     return choice_distribution(t.question, t.choice, t.answer)
 
 
+def item_analysis_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return item_analysis(t.question, t.choice, t.answer)
+
+
 def attempt_scores_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return attempt_scores(t.answer, t.question, t.choice)
@@ -214,6 +245,24 @@ SELECT question_id, choice_id, picks, CASE WHEN total > 0 THEN picks::DOUBLE / t
 FROM c
 """
 
+ITEM_ANALYSIS_SQL = f"""
+WITH a AS ({FINAL_ANSWERS_SQL}),
+k AS ({ANSWER_KEY_SQL}),
+i AS (SELECT DISTINCT test_id, question_id FROM question
+      WHERE test_id IS NOT NULL AND question_id IN (SELECT question_id FROM k)),
+x AS (SELECT a.test_id, a.student_id, a.question_id,
+             CASE WHEN EXISTS (SELECT 1 FROM k WHERE k.question_id = a.question_id AND k.correct_choice_id = a.choice_id)
+                  THEN 1 ELSE 0 END AS ok
+      FROM a JOIN i USING (test_id, question_id)),
+o AS (SELECT x.test_id, x.student_id, x.question_id, x.ok, coalesce(sum(other.ok), 0) AS rest
+      FROM x LEFT JOIN x AS other ON other.test_id = x.test_id AND other.student_id = x.student_id
+                                 AND other.question_id <> x.question_id
+      GROUP BY ALL)
+SELECT i.test_id, i.question_id, count(o.ok) AS answers, avg(o.ok) AS correct_share,
+       CASE WHEN count(DISTINCT o.ok) > 1 AND count(DISTINCT o.rest) > 1 THEN corr(o.ok, o.rest) END AS discrimination
+FROM i LEFT JOIN o USING (test_id, question_id) GROUP BY ALL
+"""
+
 ATTEMPT_SCORES_SQL = f"""
 WITH a AS ({FINAL_ANSWERS_SQL}),
 k AS ({ANSWER_KEY_SQL}),

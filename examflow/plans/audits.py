@@ -1,6 +1,6 @@
 """Audits of application rules and data quality: skipped pages, incomplete or
 late submissions, test definitions, shared e-mails, retried store calls,
-answers without an assignment and visits after submission.
+answers without an assignment, visits after submission and events lost on storing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from examflow.plans.base import (
     submitted_pairs,
     test_definitions,
     test_questions,
+    unsubmitted_pairs,
     visits,
 )
 from examflow.sources.tables import Tables
@@ -170,8 +171,34 @@ def question_dwell_outliers(v: DataFrame, times: int = 10) -> DataFrame:
                     (F.col("_micros") / F.col("_typical")).alias("times_typical")))
 
 
+def lost_store_calls(answer: DataFrame, session_log: DataFrame, test_assignment: DataFrame,
+                     question: DataFrame) -> DataFrame:
+    """Visits and submissions that were probably lost because storing them failed.
+
+    An answer is stamped with the end of its visit: without a stored visit that ends then, the visit is lost.
+    An attempt whose questions are all answered but that has no submission has probably lost it; its time is
+    that of the last answer.
+    """
+    answered = answer.select(*TRIPLE, F.col("answer_timestamp").alias("event_time")).dropna().distinct()
+    stored = session_log.select(*TRIPLE, F.col("session_end_time").alias("event_time"))
+    lost_visits = answered.join(stored, [*TRIPLE, "event_time"], "left_anti")
+    asked = question.where(F.col("question_id").isNotNull())
+    complete = (final_answers(answer).join(test_questions(asked), ["test_id", "question_id"], "left_semi")
+                .groupBy(*PAIR).agg(F.count("*").alias("answers"), F.max("answer_timestamp").alias("event_time"))
+                .join(question_counts(asked), "test_id").where("answers = questions"))
+    lost_submissions = unsubmitted_pairs(test_assignment).join(complete, PAIR)
+    return lost_visits.select(F.lit("visit").alias("lost"), *TRIPLE, "event_time").unionByName(
+        lost_submissions.select(F.lit("submission").alias("lost"), *PAIR, F.lit(None).cast("bigint").alias("question_id"),
+                                "event_time"))
+
+
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------
 
+def lost_store_calls_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lost_store_calls(t.answer, t.session_log, t.test_assignment, t.question)
+
+
 def skip_ahead_violations_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return skip_ahead_violations(visits(t.session_log), t.answer, t.question)
@@ -316,3 +343,18 @@ SELECT session_id, test_id, student_id, v.question_id, session_start_time, micro
        typical / 1e6 AS typical_seconds, micros / typical AS times_typical
 FROM v JOIN t ON v.question_id = t.question_id WHERE micros > 10 * typical
 """
+
+LOST_STORE_CALLS_SQL = f"""
+WITH a AS ({FINAL_ANSWERS_SQL}),
+p AS (SELECT test_id, student_id FROM test_assignment GROUP BY ALL HAVING count(submission_date) = 0)
+SELECT DISTINCT 'visit' AS lost, test_id, student_id, question_id, answer_timestamp AS event_time FROM answer
+WHERE test_id IS NOT NULL AND student_id IS NOT NULL AND question_id IS NOT NULL AND answer_timestamp IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM session_log s
+                  WHERE s.test_id = answer.test_id AND s.student_id = answer.student_id
+                    AND s.question_id = answer.question_id AND s.session_end_time = answer.answer_timestamp)
+UNION ALL
+SELECT 'submission', p.test_id, p.student_id, NULL, max(a.answer_timestamp)
+FROM p JOIN (SELECT DISTINCT test_id, question_id FROM question WHERE question_id IS NOT NULL) q USING (test_id)
+LEFT JOIN a ON a.test_id = p.test_id AND a.student_id = p.student_id AND a.question_id = q.question_id
+GROUP BY p.test_id, p.student_id HAVING count(*) = count(a.choice_id)
+"""

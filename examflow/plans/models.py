@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.time import micros_between
 from examflow.operators.rasch import fit_rasch
-from examflow.plans.activity import attempt_times
+from examflow.plans.activity import attempt_activity
 from examflow.plans.base import PAIR, answer_key, assigned_pairs, final_answers, key_flags, test_definitions, visits
 from examflow.plans.sessions import expired_session_submissions
 from examflow.session import new_work_dir
@@ -58,9 +58,6 @@ def attempt_features(test_assignment: DataFrame, session_log: DataFrame, answer:
     v = visits(session_log)
     pairs = assigned_pairs(test_assignment).join(
         test_assignment.groupBy(*PAIR).agg(F.min("assignment_date").alias("assigned")), PAIR)
-    times = attempt_times(v)
-    per_visit = v.groupBy(*PAIR).agg(F.count("*").alias("visits"),
-                                     F.count_distinct("question_id").alias("questions_visited"))
     answered = final_answers(answer).groupBy(*PAIR).agg(F.count("*").alias("answered"))
     login_n = (user_session_log.where(F.col("test_id").isNotNull()).groupBy(*PAIR)
                .agg(F.count_distinct("session_timestamp").alias("logins")))
@@ -71,7 +68,7 @@ def attempt_features(test_assignment: DataFrame, session_log: DataFrame, answer:
 
     def z(c):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-    rows = (pairs.join(times, PAIR, "left").join(per_visit, PAIR, "left").join(answered, PAIR, "left")
+    rows = (pairs.join(attempt_activity(v), PAIR, "left").join(answered, PAIR, "left")
             .join(login_n, PAIR, "left").join(late, PAIR, "left").join(tdef, "test_id", "left"))
     return rows.select(
         *PAIR, F.col("submitted").cast("double").alias("label"),

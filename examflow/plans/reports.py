@@ -104,9 +104,10 @@ def incomplete_reasons(test_assignment: DataFrame, test: DataFrame, question: Da
                 F.col("unattempted").cast("int").alias("unattempted"),
                 F.lit(None).cast("long").alias("question_id"))
     )
+    answered = answer.where(F.col("choice_id").isNotNull() & F.col("student_id").isNotNull())
     unanswered = (
-        unanswered_questions(test_assignment, question, answer, v)
-        .join(open_pairs, PAIR, "left_semi")
+        open_pairs.join(test_questions(question), "test_id")
+        .join(answered, TRIPLE, "left_anti")
         .select(F.lit(0).alias("overtime"), F.lit(0).alias("unattempted"), "question_id").distinct()
     )
     both = per_test.unionByName(unanswered)
