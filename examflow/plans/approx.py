@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examflow.functions.time import micros_between_seconds, utc_hour_start
+from examflow.functions.time import micros_between, micros_between_seconds, utc_hour_start
 from examflow.plans.activity import attempt_times
 from examflow.plans.base import TRIPLE, visits
 from examflow.sources.tables import Tables
@@ -44,7 +44,7 @@ def approx_hourly_active_students(v: DataFrame) -> DataFrame:
 
 def approx_question_time_quantiles(v: DataFrame) -> DataFrame:
     per_attempt = v.groupBy(*TRIPLE).agg(
-        F.sum(micros_between_seconds("session_start_time", "session_end_time")).alias("seconds"))
+        (F.sum(micros_between("session_start_time", "session_end_time")) / F.lit(1_000_000.0)).alias("seconds"))
     return per_attempt.groupBy("question_id").agg(F.count("*").cast("bigint").alias("n"), *_quantiles("seconds"))
 
 

@@ -90,9 +90,6 @@ class Lake:
             return self.spark.createDataFrame([], spec.schema)
         return df.select(*spec.columns)
 
-    def has_curated(self, table: str) -> bool:
-        return self.current_path("curated", table) is not None
-
     def merge_into(self, table: str, batch: DataFrame) -> None:
         """Upsert a checked batch into the curated table by the table's key and order.
 
@@ -164,15 +161,17 @@ class CommittedBatches:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self) -> dict[int, str]:
+    def _committed(self, batch_id: int | None = None) -> dict[int, str]:
+        """The committed folder of each batch id, or of one alone."""
+        start = "b=" if batch_id is None else f"b={batch_id:012d}."
         out: dict[int, str] = {}
         for d in storage.list_dirs(self.spark, self.root):
-            if d.startswith("b=") and storage.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
+            if d.startswith(start) and storage.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
                 out.setdefault(int(d[2:].split(".")[0]), f"{self.root}/{d}")
         return out
 
     def done(self, batch_id: int) -> bool:
-        return batch_id in self._committed()
+        return bool(self._committed(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         if self.done(batch_id):
