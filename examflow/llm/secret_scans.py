@@ -23,7 +23,8 @@ FORMS = [
 ]
 #: The split pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/=_-])")
+#: An equals sign ends a string, as padding or behind a name.
+_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{20,}(={1,2}(?![A-Za-z0-9+/=_-]))?")
 #: Digests (MD5, SHA-1, SHA-2) and UUIDs are random too, but no secrets.
 _DIGEST = re.compile(rb"([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                      rb"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
