@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ FORMS = [
 ]
 #: The split pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The least length of a random string.
+LEAST = 20
 #: An equals sign ends a string, as padding or behind a name.
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{20,}(={1,2}(?![A-Za-z0-9+/=_-]))?")
 #: Digests (MD5, SHA-1, SHA-2) and UUIDs are random too, but no secrets.
@@ -31,6 +34,10 @@ _DIGEST = re.compile(rb"([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-f
 #: Names and numbers: words, each with digits behind it at most, joined by separators or capitals.
 _IDENTIFIER = re.compile(rb"[0-9/_+=-]+|[/_+-]*([A-Z]+|[A-Z]?[a-z]+)[0-9]*([/_+-]+(([A-Z]+|[A-Z]?[a-z]+)[0-9]*|[0-9]+))*[/_+-]*"
                          rb"|[A-Za-z]?[a-z]+([A-Z][a-z]{2,})+[0-9]*")
+#: The same between separators, with the separators.
+_INNER_DIGEST = re.compile(rb"(^|[/_+-]|(?<=[/_+-]))" + _DIGEST.pattern + rb"([/_+-]|(?==*$))")
+_SEPARATOR = re.compile(rb"[/_+-]")
+_UNBROKEN = re.compile(rb"[^ ]+")
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -52,10 +59,41 @@ class SecretScanner:
         self.encoding = tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
         self.max_ratio = max_ratio
 
-    def is_random(self, found: bytes) -> bool:
-        if _DIGEST.fullmatch(found) or _IDENTIFIER.fullmatch(found):
-            return False
-        return len(found) <= self.max_ratio * len(self.encoding.encode_ordinary(found.decode()))
+    def surplus(self, found: bytes) -> float:
+        """By how many characters the tokens of a string exceed those of language; random strings have 0 or more."""
+        return self.max_ratio * len(self.encoding.encode_ordinary(found.decode())) - len(found)
+
+    def random_parts(self, found: bytes) -> Iterator[tuple[int, int]]:
+        """Random stretches of an unbroken string: all of it, or those between its words.
+
+        Words beside a key dilute its ratio, and a key can hold separators itself. So stretches are runs of
+        whole parts whose surpluses add up to the most.
+        """
+        if len(found) < LEAST or _DIGEST.fullmatch(found) or _IDENTIFIER.fullmatch(found):
+            return
+        if self.surplus(found) >= 0:
+            yield 0, len(found)
+            return
+        for stretch in _UNBROKEN.finditer(_INNER_DIGEST.sub(lambda digest: b" " * len(digest[0]), found)):
+            bounds = [stretch.start() - 1, *(x.start() for x in _SEPARATOR.finditer(found, *stretch.span())), stretch.end()]
+            parts = [(a + 1, b) for a, b in pairwise(bounds)]
+            surplus = [self.surplus(found[a:b]) for a, b in parts]
+            at = 0
+            while at < len(parts):
+                total, most, last = 0.0, 0.0, None
+                for number in range(at, len(parts)):
+                    total += surplus[number]
+                    if total < 0:
+                        break
+                    if total >= most:
+                        most, last = total, number
+                if last is None:
+                    at += 1
+                    continue
+                start, end = parts[at][0], parts[last][1]
+                if end - start >= LEAST and not _IDENTIFIER.fullmatch(found[start:end]):
+                    yield start, end
+                at = last + 1
 
     def scan(self, text: bytes) -> list[Span]:
         # every secret has at least its least length without a blank
@@ -64,10 +102,16 @@ class SecretScanner:
                  for order, (kind, form, group, least, parts) in enumerate(FORMS)
                  if unbroken >= least and any(part in lower for part in parts)
                  for match in form.finditer(text) if len(match[group]) >= least]
-        known = list(spans)
-        for match in _CANDIDATE.finditer(text) if unbroken >= 20 else ():
-            if not any(span.start < match.end() and match.start() < span.end for span in known) and self.is_random(match[0]):
-                spans.append(Span(match.start(), len(FORMS), match.end(), "random"))
+        known = sorted((span.start, span.end) for span in spans)
+        for match in _CANDIDATE.finditer(text) if unbroken >= LEAST else ():
+            # what known forms leave of it, each without the separator beside them
+            start, rest = match.start(), []
+            for a, b in known:
+                if a < match.end() and b > start:
+                    rest.append((start, a - 1 if a > start and _SEPARATOR.match(text, a - 1) else a))
+                    start = b + 1 if b < match.end() and _SEPARATOR.match(text, b) else b
+            for a, b in [*rest, (start, match.end())]:
+                spans += [Span(a + x, len(FORMS), a + y, "random") for x, y in self.random_parts(text[a:b])]
         return sorted(spans)
 
 
@@ -77,8 +121,8 @@ def find_secrets(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
     Known forms are assignments to names such as ``password`` or ``token`` (``assign``), access keys
     (``access``) and hexadecimal strings (``hex``). Beyond them, an unbroken string of 20 or more characters
     is ``random`` when the vocabulary in ``ranks`` (a file every worker can read) needs a token for every
-    ``max_ratio`` characters or fewer: language takes four or more. Digests, UUIDs and identifiers made of
-    words or numbers are left out. Returns one row per document with its key and ``spans`` (kind, start and
+    ``max_ratio`` characters or fewer: language takes four or more. Beside words, as in a path, the random part
+    alone counts. Digests, UUIDs and identifiers made of words or numbers are left out. Returns one row per document with its key and ``spans`` (kind, start and
     end in code points), by start and kind; none for null and empty texts. Other columns are ignored.
     """
 
