@@ -27,6 +27,13 @@ SENTENCES = [
     ("gpl-free", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
      " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
      " any later version"),
+    ("gpl-2-free", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+     " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)"
+     " any later version"),
+    ("gpl-3-name", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
+     " Public License version 3 as published by the Free Software Foundation"),
+    ("gpl-2-name", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+     " Public License version 2 as published by the Free Software Foundation"),
     ("bsd-permission", "Redistribution and use in source and binary forms, with or without modification, are permitted"
      " provided that the following conditions are met"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
@@ -39,6 +46,8 @@ SENTENCES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
     ("cc-by-4.0", "Licensed under CC BY 4.0"),
+    ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("all-rights", "All rights reserved"),
@@ -54,6 +63,7 @@ RULES = [
     ("MIT", ("mit-permission", "mit-notice")),
     ("MIT", ("mit-name",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
+    ("GPL-2.0-or-later", ("gpl-2-free",)),
     ("GPL-3.0", ("gpl-3-name",)),
     ("GPL-2.0", ("gpl-2-name",)),
     ("MPL-2.0", ("mpl-2.0",)),
@@ -63,12 +73,10 @@ RULES = [
     ("CC0-1.0", ("cc0",)),
     ("Proprietary", ("all-rights",)),
 ]
-#: A sentence ends at a mark before white space or the end, at a colon or semicolon, and at a line end unless the next
-#: line goes on in lower case or with a digit, behind the signs that open a comment.
-_WRAPPED = r"\s*\n[\s#*/;%-]*(?=[a-z0-9(])"
-_BREAK = r"[.!?]+(?=\s|$)|[:;]+|\n+"
-#: "v. 2.0" and "Version 2.0 (the" hold marks that end no sentence.
-_ABBREVIATED = r"(?i)\b(v|ver|no)\.\s+(?=\d)"
+#: A sentence can end at a mark before white space or the end, at a colon or semicolon, before an address, and at a line
+#: end unless the next line goes on in lower case or with a digit, behind the signs that open a comment.
+_WRAPPED = r"[^\S\n]*\n[\s&&[^\n]#*/;%-]*(?=[a-z0-9(])"
+_BREAK = r"[.!?]+(?=\s|$)|[:;]+|\n+|\s(?=https?://)"
 
 
 def _plain(text: Column) -> Column:
@@ -76,10 +84,17 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _sentences(text: Column) -> Column:
-    whole = F.regexp_replace(F.regexp_replace(text, _ABBREVIATED, "$1 "), _WRAPPED, " ")
-    parts = F.regexp_replace(F.lower(F.regexp_replace(whole, _BREAK, "\n")), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(parts, r"\n"), lambda sentence: F.trim(sentence))
+def _known_sentences(text: Column, known: list[str]) -> Column:
+    """Those of the ``known`` wordings that begin and end where a sentence can.
+
+    Such places within a wording do not matter: "v. 2.0" and "free software: you" hold marks, and a line can
+    wrap before a capital.
+    """
+    parts = F.regexp_replace(F.regexp_replace(text, _WRAPPED, " "), _BREAK, "\n")
+    parts = F.regexp_replace(F.lower(parts), r"[^\p{L}\p{N}\n]+", " ")
+    wordings = "|".join(wording.replace(" ", r"[ \n]+") for wording in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(parts, F.lit(rf"(?:\A|\n) ?({wordings})(?= ?(?:\n|\z))"), F.lit(1))
+    return F.transform(found, lambda wording: F.regexp_replace(wording, r"[ \n]+", " "))
 
 
 def _normalised(spark: SparkSession, sentences: list[tuple[str, str]]) -> dict[str, str]:
@@ -99,8 +114,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", sent
     """
     known = _normalised(docs.sparkSession, sentences)
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    found = F.filter(F.transform(F.filter(_sentences(F.coalesce(F.col(text), F.lit(""))), lambda x: x.isin(list(known))),
-                                 lambda x: table[x]), lambda x: x.isNotNull())
+    found = F.transform(_known_sentences(F.coalesce(F.col(text), F.lit("")), list(known)), lambda x: table[x])
     rows = docs.select(F.col(key), found.alias("sentences"))
     # identifiers between bars; each rule takes its sequences out of what is left
     rest, stated = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")), []
