@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.llm.arrow_text import utf8
@@ -20,6 +20,8 @@ _WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum
 STEMS = (4, 5)
 #: Toxic documents are rare in training, so probabilities lean low; held-out clean documents stay below 0.31.
 THRESHOLD = 0.35
+#: Stands for a missing label in training.
+NO_LABEL = -1.0
 
 
 def _words(text: bytes) -> set[bytes]:
@@ -66,6 +68,7 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     earlier: np.ndarray
     intercept: float
+    trained: bool = True
 
 
 def _fit(examples: Examples, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, penalty: float, steps: int = 120) -> LinearModel:
@@ -93,6 +96,10 @@ class ToxicityChain:
         weights = np.array([model.weights for model in models]).T
         self.weights = dict(zip(vocabulary.tolist(), weights))
 
+    def is_trained(self, category: str) -> bool:
+        """Whether there were labels to learn ``category`` from; otherwise its probability says nothing."""
+        return self.models[self.categories.index(category)].trained
+
     def scorer(self, entries: int = 300_000):
         """A function from text to the categories' probabilities, which remembers the words it has seen."""
         known, none = {}, np.zeros(len(self.models))
@@ -126,7 +133,9 @@ class ToxicityChain:
         return docs.select(key, text).mapInArrow(score, shape)
 
     def reject(self, docs: DataFrame, category: str, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """``docs`` without the rows whose probability of ``category`` is ``threshold`` or more."""
+        """``docs`` without the rows whose probability of ``category`` is ``threshold`` or more; all rows if it is not trained."""
+        if not self.is_trained(category):
+            return docs
         chain, at, place = docs.sparkSession.sparkContext.broadcast(self), docs.columns.index(text), self.categories.index(category)
 
         def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,47 +149,54 @@ class ToxicityChain:
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: str = "doc_id", text: str = "text",
               max_rows: int = 6_000, max_features: int = 5_000, least_ratio: float = 20.0, folds: int = 3,
               penalty: float = 1e-3) -> ToxicityChain:
-    """Train the chain on documents labelled 0 or 1 in each of ``categories``.
-
-    A category's classifier is trained with the earlier categories' probabilities as they are predicted for
-    documents not trained on: each fold is scored by a model of the others. Training uses up to ``max_rows``
-    labelled documents, chosen by the hash of their key, and for each category the ``max_features`` features that
-    tell most about it, by a log-likelihood ratio of ``least_ratio`` or more. Rows with a null label are left out. Without labelled documents every
-    probability is one half.
+    """Train the chain on documents labelled 0 or 1 in some of ``categories``; null means no label.
+
+    A category's classifier is trained on the documents that have its label, with the earlier categories'
+    probabilities as they are predicted for documents not trained on: each fold is scored by a model of the others.
+    Training uses up to ``max_rows`` documents labelled in each category, chosen by the hash of their key, and for
+    each category the ``max_features`` features that tell most about it, by a log-likelihood ratio of ``least_ratio``
+    or more. Of several labels of a document the highest counts. A category without documents of both labels stays
+    untrained: its probability is one half, and it rejects nothing.
     """
-    chosen = (labels.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in categories])).select(key, *categories)
-              .dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(max_rows))
-    ys = F.array(*[F.col(c).cast("double") for c in categories]).alias("labels")
+    labelled = labels.groupBy(key).agg(*[F.max(c).alias(c) for c in categories])
+    chosen = reduce(DataFrame.union, [labelled.where(F.col(c).isNotNull()).orderBy(F.xxhash64(key), key).limit(max_rows)
+                                      for c in categories]).dropDuplicates([key])
+    ys = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(NO_LABEL)) for c in categories]).alias("labels")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.array([f for word in _words(data) for f in _features(word)], np.int64).tobytes() for data in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["labels", "features"])
 
-    # the sample is bounded by max_rows
+    # the sample is bounded by max_rows for each category
     rows = docs.select(key, text).join(F.broadcast(chosen), key).select(ys, text)
     sample = sorted(rows.mapInArrow(extract, "labels array<double>, features binary").collect())
     if not sample:
-        return ToxicityChain(categories, np.empty(0, np.int64), [LinearModel(np.empty(0), np.zeros(n), 0.0) for n in range(len(categories))])
+        return ToxicityChain(categories, np.empty(0, np.int64), [LinearModel(np.empty(0), np.zeros(n), 0.0, False) for n in range(len(categories))])
     features = [np.frombuffer(row.features, np.int64) for row in sample]
     targets = np.array([row.labels for row in sample])
     every, at = np.unique(np.concatenate([np.unique(each) for each in features]), return_inverse=True)
     row = np.repeat(np.arange(len(sample)), [len(np.unique(each)) for each in features])
-    seen, chosen = np.bincount(at, minlength=len(every)), [np.zeros(1, np.int64)]
-    for y in targets.T:
-        ratio = _telling(seen, np.bincount(at, y[row], len(every)), len(y), y.sum())
+    usable, chosen = [{0.0, 1.0} <= set(y.tolist()) for y in targets.T], [np.zeros(1, np.int64)]
+    for y in targets.T[usable]:
+        has = y != NO_LABEL
+        seen = np.bincount(at, has[row], len(every))
+        ratio = _telling(seen, np.bincount(at, (y * has)[row], len(every)), has.sum(), y[has].sum())
         best = np.argsort(-ratio, kind="stable")[:max_features]
         chosen.append(every[best[ratio[best] >= least_ratio]])
     vocabulary = np.unique(np.concatenate(chosen))
     examples = Examples(features, vocabulary)
     fold, chain, models = np.arange(len(sample)) * 7919 % folds, np.empty((len(sample), 0)), []
     for number in range(len(categories)):
-        y = targets[:, number]
-        models.append(_fit(examples, chain, y, np.ones(len(y)), penalty))
+        y, held_out = targets[:, number], np.full(len(sample), 0.5)
+        has = y != NO_LABEL
+        if usable[number]:
+            models.append(_fit(examples, chain, y, has.astype(float), penalty))
+        else:
+            models.append(LinearModel(np.zeros(len(vocabulary)), np.zeros(number), 0.0, False))
         if number + 1 < len(categories):
-            held_out = np.zeros(len(y))
-            for each in range(folds):
-                model = _fit(examples, chain, y, (fold != each).astype(float), penalty)
+            for each in range(folds) if usable[number] else ():
+                model = _fit(examples, chain, y, (has & (fold != each)).astype(float), penalty)
                 z = examples.product(model.weights) + chain @ model.earlier + model.intercept
                 held_out[fold == each] = _sigmoid(z)[fold == each]
             chain = np.column_stack([chain, held_out])
@@ -194,5 +210,6 @@ def labelled_chain(spark: SparkSession, root: str) -> ToxicityChain:
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Probabilities of quality and toxicity for all documents, and whether each is toxic."""
-    scored = labelled_chain(spark, root).score(spark.read.parquet(f"{root}/documents.parquet"))
-    return scored.withColumn("toxic", F.col("p_toxic") >= THRESHOLD)
+    chain = labelled_chain(spark, root)
+    scored = chain.score(spark.read.parquet(f"{root}/documents.parquet"))
+    return scored.withColumn("toxic", F.lit(chain.is_trained("toxic")) & (F.col("p_toxic") >= THRESHOLD))

@@ -93,6 +93,22 @@ def test_chain_without_labels(labelled):
     assert {(r.p_rude, r.p_threat) for r in chain.score(labelled).collect()} == {(0.5, 0.5)}
 
 
+@pytest.mark.parametrize("labels", ["cast(null as int) threat", "1 threat", "doc_id + 5000 doc_id, threat"])
+def test_untrained_category_rejects_nothing(labelled, labels):
+    docs = labelled.select("doc_id", "text")
+    chosen = labelled.selectExpr("rude", *(["doc_id"] if "doc_id" not in labels else []), *labels.split(", "))
+    chain = toxicity.fit_chain(docs, chosen, ["rude", "threat"])
+    assert not chain.is_trained("threat") and chain.reject(docs, "threat").count() == 600
+
+
+def test_category_learns_from_its_own_labels(labelled):
+    docs = labelled.select("doc_id", "text")
+    for rude in ("cast(null as int)", "if(doc_id % 4 = 0, null, rude)"):
+        chain = toxicity.fit_chain(docs, labelled.selectExpr("doc_id", f"{rude} rude", "threat"), ["rude", "threat"])
+        kept = {r.doc_id for r in chain.reject(docs, "threat", threshold=0.5).collect()}
+        assert kept == {i for i in range(600) if i % 10}
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
 
