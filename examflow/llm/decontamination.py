@@ -182,18 +182,23 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_
     A document of whose words more than ``max_coverage`` lie in passages (see ``find_overlaps``) is dropped.
     From others each passage is cut, up to the next word, until none is left: a cut can join words into a new
     one. All other rows, with null and empty texts, stay as they are. Returns the columns of ``docs``.
+    Items of over ``max_chars`` characters in all are held in groups, which changes nothing in the result.
     """
-    for automaton in _automata(items, item_key, item_text, window, max_chars):
-        docs = _cut(docs, automaton, text, max_coverage)
-    return docs
-
-
-def _cut(docs: DataFrame, automaton, text: str, max_coverage: float) -> DataFrame:
-    at = docs.columns.index(text)
+    automata, at = list(_automata(items, item_key, item_text, window, max_chars)), docs.columns.index(text)
+
+    def passages(found: list[bytes]) -> list[tuple[int, int]]:
+        """Spans of all groups, in order and apart."""
+        spans = []
+        for start, end in sorted(span for automaton in automata for span in automaton.value.scan(found)[0]):
+            if spans and spans[-1][1] >= start:
+                start, last = spans.pop()
+                end = max(end, last)
+            spans.append((start, end))
+        return spans
 
     def clean(data: bytes) -> bytes | None:
         found = words(data)
-        spans, _ = automaton.value.scan(found)
+        spans = passages(found)
         if sum(b - a for a, b in spans) > max_coverage * len(found):
             return None
         while spans:
@@ -203,7 +208,7 @@ def _cut(docs: DataFrame, automaton, text: str, max_coverage: float) -> DataFram
                 kept.append(data[last:bounds[a]])
                 last = bounds[b]
             data = b"".join(kept) + data[last:]
-            spans, _ = automaton.value.scan(words(data))
+            spans = passages(words(data))
         return data
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
