@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,10 @@ from examflow.llm.arrow_text import utf8
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, sequence_tokens long"
 
 
+#: Pre-tokenization that splits at white space and between letters and marks, after a normalizer that ignores case.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CASELESS = ["NFC", "Replace", "Lowercase"]
+
 #: How the byte-level alphabet writes the bytes that have no printable character of their own.
 _ALPHABET = {byte: chr(256 + at) for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -26,11 +31,11 @@ _ALPHABET = {byte: chr(256 + at) for at, byte in enumerate([*range(33), *range(1
 class TokenCache(dict):
     """Token ids (little-endian unsigned 32-bit) of text between blanks.
 
-    The vocabulary ignores case, drops white space and joins nothing across it or between letters and marks.
-    So a text's ids are those of its blank-separated pieces in order, and a piece seen before costs one
+    Where a vocabulary ignores case, drops white space and joins nothing across it or between letters and
+    marks, a text's ids are those of its blank-separated pieces in order, and a piece seen before costs one
     look-up. Words of Latin letters go to the merge rules directly, all else through the whole tokenizer.
     Bounded: when the cache is full, what was not used since it was last full is dropped; long pieces are
-    not kept.
+    not kept. Texts of other vocabularies are encoded whole.
     """
 
     def __init__(self, path: str, entries: int = 500_000, longest: int = 64):
@@ -39,11 +44,18 @@ class TokenCache(dict):
         super().__init__()
         self.tokenizer, self.entries, self.longest = Tokenizer.from_file(path), entries, longest
         self.model, self.older = self.tokenizer.model, {}
+        parts = json.loads(self.tokenizer.to_str())
+        kinds = [each["type"] for each in (parts["normalizer"] or {}).get("normalizers", [])]
+        first = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        self.by_word = kinds == _CASELESS and first.get("pattern") == {"Regex": _WORDS}
 
     def _ids(self, piece: bytes) -> bytes:
         word = piece.rstrip(b",.;:!?")
-        if word and len(word) < len(piece) and word.decode("utf-8", "replace")[-1].isalpha():
-            return self[word] + self[piece[len(word):]]
+        if word and len(word) < len(piece):
+            last = word.decode("utf-8", "replace")[-1]
+            # lower case or composition may leave other letters with an accent of their own, which joins the marks
+            if last < "\u0250" and last.lower().isalpha():
+                return self[word] + self[piece[len(word):]]
         if piece.isalpha():  # ASCII letters
             lower = piece.lower()
             if lower != piece:
@@ -68,6 +80,8 @@ class TokenCache(dict):
         return packed
 
     def encode(self, text: bytes) -> bytes:
+        if not self.by_word:
+            return array("I", self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.split()))
 
 
