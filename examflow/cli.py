@@ -68,8 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         from examflow.streaming.ingest import VisitIngestPaths, start_visit_ingest
         raw = read_visit_stream(spark, kafka={"kafka.bootstrap.servers": args.kafka_servers,
                                               "subscribe": args.topic})
-        for q in start_visit_ingest(raw, VisitIngestPaths(args.out)):
-            q.awaitTermination()
+        start_visit_ingest(raw, VisitIngestPaths(args.out)).awaitTermination()
 
 
 if __name__ == "__main__":

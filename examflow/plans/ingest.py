@@ -94,13 +94,18 @@ def open_quarantine(lake: Lake, table: str) -> DataFrame:
     return rows.join(resolved, cond, "left_anti")
 
 
+def resolve(lake: Lake, table: str, rows: DataFrame) -> None:
+    """Take ``rows`` out of the open quarantine of ``table``; the quarantine files stay as they are."""
+    spec = SPECS[table]
+    before = lake.read_snapshot("resolved", table, spec.schema)
+    lake.write_snapshot(before.unionByName(rows.select(*spec.columns)), "resolved", table)
+
+
 def reload_quarantine(lake: Lake, table: str) -> int:
     """Retry the open quarantine of ``table`` against the current parents.
 
     Rows that now pass are upserted into the curated table by the table's rule
-    and recorded as resolved (a new snapshot of the resolved list), which
-    removes them from the open quarantine without touching quarantine files.
-    Returns the number of rows reloaded.
+    and leave the open quarantine. Returns the number of rows reloaded.
     """
     spec = SPECS[table]
     retry = open_quarantine(lake, table)
@@ -111,8 +116,7 @@ def reload_quarantine(lake: Lake, table: str) -> int:
         n = passing.count()
         if n:
             lake.merge_into(table, passing)
-            before = lake.read_snapshot("resolved", table, spec.schema)
-            lake.write_snapshot(before.unionByName(passing.select(*spec.columns)), "resolved", table)
+            resolve(lake, table, passing)
     finally:
         checked.unpersist()
     return n

@@ -14,7 +14,6 @@ The same layout serves published reports (``<root>/reports/<name>/v=<n>``).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,11 +132,10 @@ class Lake:
     def quarantine_path(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
 
-    def write_quarantine(self, rejected: DataFrame, table: str, extra_partition: str | None = None) -> None:
+    def write_quarantine(self, rejected: DataFrame, table: str) -> None:
         """Append rejected rows (original columns + error_reason) under the run date."""
-        out = rejected.withColumn("run_date", F.lit(self.run_date))
-        parts = ["run_date"] + ([extra_partition] if extra_partition else [])
-        out.write.mode("append").partitionBy(*parts).parquet(self.quarantine_path(table))
+        rejected.withColumn("run_date", F.lit(self.run_date)).write.mode("append").partitionBy("run_date").parquet(
+            self.quarantine_path(table))
 
     def quarantine(self, table: str) -> DataFrame:
         """All quarantined rows of a table (empty when there are none)."""
@@ -147,48 +145,3 @@ class Lake:
                                                                 T.StructField("run_date", T.StringType())])
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
-
-
-class CommittedBatches:
-    """Append-only output of a micro-batch job: one folder per batch id.
-
-    A batch is written once; replaying a committed batch writes nothing, and a
-    crashed attempt (no ``_SUCCESS``) is ignored by readers while the retry
-    writes to a fresh folder. Readers take one committed folder per batch id.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self, batch_id: int | None = None) -> dict[int, str]:
-        """The committed folder of each batch id, or of one alone."""
-        start = "b=" if batch_id is None else f"b={batch_id:012d}."
-        out: dict[int, str] = {}
-        for d in storage.list_dirs(self.spark, self.root):
-            if d.startswith(start) and storage.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
-                out.setdefault(int(d[2:].split(".")[0]), f"{self.root}/{d}")
-        return out
-
-    def done(self, batch_id: int) -> bool:
-        return bool(self._committed(batch_id))
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        if self.done(batch_id):
-            return False
-        df.write.parquet(f"{self.root}/b={batch_id:012d}.{uuid.uuid4().hex[:8]}")
-        return True
-
-    def batch_ids(self) -> list[int]:
-        return sorted(self._committed())
-
-    def paths(self, after: int | None = None) -> list[str]:
-        """One committed folder per batch id (only batch ids above ``after``, if given)."""
-        return [p for b, p in sorted(self._committed().items()) if after is None or b > after]
-
-    def read(self, schema: T.StructType | str, after: int | None = None) -> DataFrame:
-        """Rows of all committed batches (only those with a batch id above ``after``, if given)."""
-        paths = self.paths(after)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)

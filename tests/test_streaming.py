@@ -6,12 +6,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from examflow.plans.ingest import load_landing, load_table, open_quarantine
 from examflow.session import new_work_dir
-from examflow.sources.lake import CommittedBatches, Lake
+from examflow.sources.batches import newest_rows, read_batches, write_batch
+from examflow.sources.lake import Lake
 from examflow.sources.streams import read_visit_stream
 from examflow.streaming import ingest as si
 from examflow.streaming import live
-from examflow.streaming.visits import dedupe_visit_events, parse_visit_messages
+from examflow.streaming.visits import RECOVERED_VISITS_SQL, dedupe_visit_events, parse_visit_messages
 from examflow.sources.tables import Tables
 from tests.helpers import assert_same, data_dir, duck, spark_rows
 
@@ -60,67 +62,101 @@ def test_live_session_stats_bounds(spark, folder):
             assert est == true if true < 100 else abs(est - true) <= 0.05 * true
 
 
+def visit(session, end, student=1, choice=None, minutes=5):
+    """A made-up payload of a visit that ended at ``end``."""
+    return json.dumps({"session_id": session, "student_id": student, "test_id": 1, "question_id": session, "choice_id": choice,
+                       "session_start_time": (end - dt.timedelta(minutes=minutes)).isoformat(), "session_end_time": end.isoformat()})
+
+
+def test_partitions_read_at_different_speeds_count_alike(spark):
+    work, at = new_work_dir(spark, "two-partitions"), lambda minute: dt.datetime(2025, 3, 3, 9) + dt.timedelta(minutes=minute)
+    # partition 0 is read hours ahead of partition 1; every message reached the broker five seconds after the visit
+    runs = [[(0, 1, 10), (0, 2, 500)], [(1, 3, 20), (1, 4, 15), (0, 5, 900)], [(1, 6, 30), (1, 3, 20), (0, 7, 901)]]
+    for run in runs:
+        rows = [(str(v), visit(v, at(minute)), "page_visits", part, v, at(minute) + dt.timedelta(seconds=5), 0) for part, v, minute in run]
+        spark.createDataFrame(rows, MESSAGES).write.mode("append").parquet(f"{work}/messages")
+        stream = spark.readStream.schema(MESSAGES).parquet(f"{work}/messages")
+        live.keep_current(live.session_stats_stream(stream), f"{work}/result", f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    got = {r.window_start: r.visits for r in newest_rows(spark, f"{work}/result", live.STATS_SCHEMA, ["window_start"]).collect()}
+    assert got == {dt.datetime(2025, 3, 3, 9): 4, dt.datetime(2025, 3, 3, 17): 1, dt.datetime(2025, 3, 4): 2}
+
+
 def test_visit_ingest_restart_adds_nothing(spark):
     root = data_dir("sf0.001")
     paths = si.VisitIngestPaths(new_work_dir(spark, "visit-ingest"))
-    raw = read_visit_stream(spark, folder=root, file_glob="visit_messages.parquet")
-    si.run_until_caught_up(si.start_visit_ingest(raw, paths, {"availableNow": True}))
-    first = spark_rows(si.read_visit_log(spark, paths).drop("processed_time"))[1]
-    answers = spark.read.parquet(paths.answers).count()
-    raw = read_visit_stream(spark, folder=root, file_glob="visit_messages.parquet")
-    si.run_until_caught_up(si.start_visit_ingest(raw, paths, {"availableNow": True}))
-    assert spark_rows(si.read_visit_log(spark, paths).drop("processed_time"))[1] == first
-    assert spark.read.parquet(paths.answers).count() == answers
+    lake = Lake(spark, paths.root)
+    raw = lambda: read_visit_stream(spark, folder=root, file_glob="visit_messages.parquet")
+    si.ingest_new_messages(raw(), paths)
+    stored = lambda: [spark_rows(si.read_visit_log(spark, paths).drop("processed_time"))[1],
+                      spark.read.parquet(paths.answers).count(), lake.quarantine("visit_messages").count()]
+    first = stored()
+    si.ingest_new_messages(raw(), paths)
+    assert stored() == first
     parsed = parse_visit_messages(Tables(spark, root).visit_messages)
-    assert len(first) == parsed.where("is_valid").count()
-    assert spark.read.parquet(paths.quarantine).count() == parsed.where("not is_valid").count()
+    assert len(first[0]) == parsed.where("is_valid").count() and first[1] > 0
+    assert first[2] == parsed.where("not is_valid").count()
+
 
+def test_a_repeated_batch_replaces_its_rows(spark):
+    path, schema = new_work_dir(spark, "batches"), "test_id bigint, visits bigint"
+    assert newest_rows(spark, path, schema, ["test_id"]).count() == 0
+    for batch, rows in ((0, [(1, 5), (2, 3)]), (1, [(1, 7)]), (1, [(1, 7)]), (2, [])):
+        write_batch(spark.createDataFrame(rows, schema), path, batch)
+    assert read_batches(spark, path, schema).count() == 3
+    assert sorted(tuple(r) for r in newest_rows(spark, path, schema, ["test_id"]).collect()) == [(1, 7), (2, 3)]
 
-def test_answer_merge_replay_is_idempotent(spark):
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recovered_visits(spark, folder):
+    root, paths = data_dir(folder), si.VisitIngestPaths(new_work_dir(spark, "recovery"))
+    si.ingest_new_messages(read_visit_stream(spark, folder=root, file_glob="visit_messages.parquet"), paths)
+    visits, answers = si.read_visit_log(spark, paths).count(), spark.read.parquet(paths.answers).count()
+    recovered = si.recover_quarantined_visits(spark, paths)
+    assert_same(recovered, duck(root), RECOVERED_VISITS_SQL)
+    found = recovered.count()
+    assert found > 0 and si.recover_quarantined_visits(spark, paths).count() == 0
+    assert si.read_visit_log(spark, paths).count() == visits + found
+    assert spark.read.parquet(paths.answers).count() == answers + recovered.where("choice_id is not null").count()
+
+
+def test_recovery_takes_the_earliest_copy_and_leaves_known_visits(spark):
+    paths, end = si.VisitIngestPaths(new_work_dir(spark, "recovery")), dt.datetime(2025, 3, 3, 9)
+    broken = "S1"  # made up for the test, like every value here
+    values = [("7", visit(1, end, broken, 5), 20), ("8", visit(1, end, broken, 6), 10), ("7", visit(2, end), 1), ("7", visit(2, end, broken), 0),
+              ("x", visit(3, end, broken), 0), ("9" * 30, visit(4, end, None), 0), ("7", visit(5, end, None)[:-9], 0), ("7", None, 0)]
+    rows = [(key, value, "page_visits", 0, n, end + dt.timedelta(minutes=late), 0) for n, (key, value, late) in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{paths.root}/messages")
+    si.ingest_new_messages(spark.readStream.schema(MESSAGES).parquet(f"{paths.root}/messages"), paths)
+    assert [(r.session_id, r.student_id, r.choice_id) for r in si.recover_quarantined_visits(spark, paths).collect()] == [(1, 8, 6)]
+    left = open_quarantine(Lake(spark, paths.root), "visit_messages")
+    assert sorted(r.offset for r in left.collect()) == [3, 4, 5, 6, 7]
+    reasons = {r.offset: r.error_reason for r in Lake(spark, paths.root).quarantine("visit_messages").collect()}
+    assert reasons[0] == reasons[5] == "invalid student_id" and reasons[6] == reasons[7] == "invalid payload"
+
+
+def test_repeated_answer_batches_change_nothing(spark):
     root = data_dir("sf0.001")
     lake = Lake(spark, new_work_dir(spark, "replay"), today=dt.date(2025, 3, 31))
-    from examflow.plans.ingest import load_landing
     load_landing(spark, root, lake, ("test", "student", "question", "choice"))
-    merge = live.AnswerMerge(lake)
-    batch = Tables(spark, root).answer
-    merge(batch, 0)
-    once = spark_rows(merge.current())[1]
-    rejected = merge.rejected().count()
-    merge(batch, 0)
-    assert spark_rows(merge.current())[1] == once
-    assert merge.rejected().count() == rejected
-    merge.compact()
-    assert spark_rows(lake.curated("answer"))[1] == once
-    merge(batch.limit(10), 1)
-    assert spark_rows(merge.current())[1] == once
-
-
-def test_keyed_result_log_and_compaction(spark):
-    lake = Lake(spark, new_work_dir(spark, "keyed"), today=dt.date(2025, 3, 31))
-    result = live.KeyedResult(lake, "progress", ["test_id"])
-    schema = "test_id bigint, visits bigint"
-    result.merge(spark.createDataFrame([(1, 5), (2, 3)], schema), 0)
-    result.merge(spark.createDataFrame([(1, 7)], schema), 1)
-    result.merge(spark.createDataFrame([(1, 99)], schema), 1)  # replay of batch 1 writes nothing
-    assert sorted(tuple(r) for r in result.read().collect()) == [(1, 7), (2, 3)]
-    result.compact()
-    result.merge(spark.createDataFrame([(2, 4)], schema), 2)
-    assert sorted(tuple(r) for r in result.read().collect()) == [(1, 7), (2, 4)]
+    batch, state = Tables(spark, root).answer, lambda: (spark_rows(lake.curated("answer"))[1], spark_rows(lake.quarantine("answer"))[1])
+    load_table(lake, "answer", batch)
+    once = state()
+    load_table(lake, "answer", batch)
+    load_table(lake, "answer", batch.limit(10))
+    assert state() == once
 
 
 def test_alerts_use_logins_stored_between_batches(spark):
     work = new_work_dir(spark, "late-logins")
     at = lambda minute: dt.datetime(2025, 3, 3, 9, minute)
-    out = CommittedBatches(spark, f"{work}/alerts")
     read_logins = lambda: spark.read.parquet(f"{work}/logins")
-    for visit, login in enumerate((at(0), at(40))):
-        spark.createDataFrame([(visit, 1, 1, login)], "user_session_id long, test_id long, student_id long, session_timestamp timestamp"
+    for number, login in enumerate((at(0), at(40))):
+        spark.createDataFrame([(number, 1, 1, login)], "user_session_id long, test_id long, student_id long, session_timestamp timestamp"
                               ).write.mode("append").parquet(f"{work}/logins")
         # a made-up answer five minutes after the login
-        value = json.dumps({"session_id": visit, "student_id": 1, "test_id": 1, "question_id": 1, "choice_id": 1,
-                            "session_start_time": login.isoformat(), "session_end_time": (login + dt.timedelta(minutes=5)).isoformat()})
-        spark.createDataFrame([("1", value, "page_visits", 0, visit, login, 0)], MESSAGES).write.mode("append").parquet(f"{work}/messages")
+        value = visit(number, login + dt.timedelta(minutes=5), choice=1)
+        spark.createDataFrame([("1", value, "page_visits", 0, number, login, 0)], MESSAGES).write.mode("append").parquet(f"{work}/messages")
         stream = spark.readStream.schema(MESSAGES).parquet(f"{work}/messages")
-        live.start_expired_alerts(stream, read_logins, out, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
-    got = out.read("session_id long, label string, login_time timestamp").collect()
+        live.start_expired_alerts(stream, read_logins, f"{work}/alerts", f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    got = read_batches(spark, f"{work}/alerts", live.ALERTS_SCHEMA).collect()
     assert sorted((r.session_id, r.label) for r in got) == [(0, "in_session"), (1, "in_session")]
