@@ -3,6 +3,7 @@
     spark-submit examflow/cli.py load --landing /data/landing --lake /data/lake
     spark-submit examflow/cli.py publish-daily --root /data/landing --lake /data/lake
     spark-submit examflow/cli.py publish-hourly --root /data/landing --lake /data/lake
+    spark-submit examflow/cli.py refresh --kafka-servers host:9092 --landing /data/landing --lake /data/lake
     spark-submit examflow/cli.py report test_funnel --root /data/landing --out /data/reports/test_funnel
     spark-submit examflow/cli.py ingest-stream --kafka-servers host:9092 --out /data/stream
 
@@ -19,7 +20,7 @@ from examflow.sources.lake import Lake
 
 JOB_MODULES = ("examflow.plans.activity", "examflow.plans.reports", "examflow.plans.sessions",
                "examflow.plans.audits", "examflow.plans.answers", "examflow.plans.approx", "examflow.plans.models",
-               "examflow.plans.ingest", "examflow.plans.publish", "examflow.streaming.visits",
+               "examflow.plans.ingest", "examflow.plans.publish", "examflow.plans.refresh", "examflow.streaming.visits",
                "examflow.streaming.ingest", "examflow.streaming.live")
 
 
@@ -42,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name, help="publish the report tables")
         p.add_argument("--root", required=True)
         p.add_argument("--lake", required=True)
+    ref = sub.add_parser("refresh", help="carry new messages and landing files into the published reports")
+    ref.add_argument("--kafka-servers", required=True)
+    ref.add_argument("--topic", default="page_visits")
+    ref.add_argument("--landing", required=True)
+    ref.add_argument("--lake", required=True)
     rep = sub.add_parser("report", help="run one report and write it")
     rep.add_argument("name")
     rep.add_argument("--root", required=True)
@@ -61,6 +67,11 @@ def main(argv: list[str] | None = None) -> None:
         from examflow.plans import publish
         run = publish.publish_daily if args.command == "publish-daily" else publish.publish_hourly
         run(spark, args.root, Lake(spark, args.lake)).show(truncate=False)
+    elif args.command == "refresh":
+        from examflow.plans.refresh import refresh_dashboards
+        from examflow.sources.streams import read_visit_stream
+        refresh_dashboards(read_visit_stream(spark, kafka={"kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic}),
+                           args.landing, args.lake)
     elif args.command == "report":
         find_job(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
     else:

@@ -175,6 +175,34 @@ def funnel_stages(test_assignment: DataFrame, question: DataFrame, answer: DataF
     return counts.select("test_id", F.inline(F.array(*rows)))
 
 
+def answer_copying_pairs(answer: DataFrame, question: DataFrame, choice: DataFrame, minutes: int = 5, least: int = 3) -> DataFrame:
+    """Pairs of students with ``least`` or more equal wrong answers to a test, given at most ``minutes`` apart.
+
+    Answers meet only where test, question, choice and time slot agree. The later answer of a pair looks for the earlier
+    one, in its own slot and the one before, so every match is found once; matches are counted before they are shuffled.
+    What two students got wrong in all is compared for the pairs found, as one list of questions per attempt.
+    """
+    key = answer_key(question, choice)
+    wrong = (final_answers(answer).join(key.select("question_id").distinct(), "question_id", "left_semi")
+             .join(key_flags(key), ["question_id", "choice_id"], "left_anti")
+             .select(*TRIPLE, "choice_id", F.unix_micros("answer_timestamp").alias("at")))
+    span = minutes * 60_000_000
+    slot = F.floor(F.col("at") / span)
+    same = ["test_id", "question_id", "choice_id", "slot"]
+    later = wrong.select("test_id", "question_id", "choice_id", slot.alias("slot"), "student_id", "at")
+    earlier = wrong.select("test_id", "question_id", "choice_id", F.explode(F.array(slot, slot + 1)).alias("slot"),
+                           F.col("student_id").alias("other"), F.col("at").alias("other_at"))
+    met = later.join(earlier, same).where((F.col("at") - F.col("other_at")).between(0, span)
+                                          & ((F.col("at") > F.col("other_at")) | (F.col("student_id") < F.col("other"))))
+    pairs = (met.groupBy("test_id", F.least("student_id", "other").alias("student_a"), F.greatest("student_id", "other").alias("student_b"))
+             .agg(F.count("*").alias("same_wrong")).where(F.col("same_wrong") >= least))
+    questions = wrong.groupBy(*PAIR).agg(F.collect_set("question_id").alias("wrong"))
+    of = lambda student: questions.select("test_id", F.col("student_id").alias(student), F.col("wrong").alias(f"wrong_{student}"))
+    return (pairs.join(of("student_a"), ["test_id", "student_a"]).join(of("student_b"), ["test_id", "student_b"])
+            .select("test_id", "student_a", "student_b", "same_wrong",
+                    F.size(F.array_intersect("wrong_student_a", "wrong_student_b")).cast("bigint").alias("both_wrong")))
+
+
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------
 
 def answer_revisions_job(spark, root: str) -> DataFrame:
@@ -192,6 +220,11 @@ def item_analysis_job(spark, root: str) -> DataFrame:
     return item_analysis(t.question, t.choice, t.answer)
 
 
+def answer_copying_pairs_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return answer_copying_pairs(t.answer, t.question, t.choice)
+
+
 def attempt_scores_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return attempt_scores(t.answer, t.question, t.choice)
@@ -321,3 +354,14 @@ UNION ALL SELECT test_id, 'answered_one', 3, s3, CASE WHEN s2 > 0 THEN s3 / s2 E
 UNION ALL SELECT test_id, 'answered_all', 4, s4, CASE WHEN s3 > 0 THEN s4 / s3 END FROM c
 UNION ALL SELECT test_id, 'submitted', 5, s5, CASE WHEN s4 > 0 THEN s5 / s4 END FROM c
 """
+
+ANSWER_COPYING_PAIRS_SQL = f"""
+WITH k AS ({ANSWER_KEY_SQL}),
+w AS (SELECT * FROM ({FINAL_ANSWERS_SQL}) a WHERE question_id IN (SELECT question_id FROM k)
+        AND NOT EXISTS (SELECT 1 FROM k WHERE k.question_id = a.question_id AND k.correct_choice_id = a.choice_id)),
+p AS (SELECT a.test_id, a.student_id AS student_a, b.student_id AS student_b, count(*) AS both_wrong,
+             count(*) FILTER (a.choice_id = b.choice_id
+               AND abs(epoch_us(a.answer_timestamp) - epoch_us(b.answer_timestamp)) <= 300000000) AS same_wrong
+      FROM w a JOIN w b ON a.test_id = b.test_id AND a.question_id = b.question_id AND a.student_id < b.student_id GROUP BY ALL)
+SELECT test_id, student_a, student_b, same_wrong, both_wrong FROM p WHERE same_wrong >= 3
+"""

@@ -5,7 +5,7 @@ answers without an assignment, visits after submission and events lost on storin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examflow.functions.time import micros_between, utc_date
@@ -156,16 +156,30 @@ def visits_after_submission(v: DataFrame, test_assignment: DataFrame) -> DataFra
                     .cast("bigint").alias("minutes_after")))
 
 
+def typical_durations(lasting: DataFrame) -> DataFrame:
+    """The median of ``_micros`` per question: of n values in ascending order the one at n/2, rounded up.
+
+    Values are counted by whole seconds first, which tells the second that holds the median; only the values of that
+    second are put in order. So a question with very many visits never lies in one task.
+    """
+    second, question = F.floor(F.col("_micros") / 1_000_000).alias("_second"), Window.partitionBy("question_id")
+    counts = lasting.groupBy("question_id", second).agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(question.orderBy("_second"))
+    middle = F.ceil(F.sum("_n").over(question) / 2)
+    holds = (counts.select("question_id", "_second", (middle - upto + F.col("_n")).alias("_place"), "_n")
+             .where((F.col("_place") >= 1) & (F.col("_place") <= F.col("_n"))).drop("_n"))
+    ordered = F.row_number().over(question.orderBy("_micros"))
+    return (lasting.select("question_id", second, "_micros").join(holds, ["question_id", "_second"])
+            .withColumn("_order", ordered).where("_order = _place").select("question_id", F.col("_micros").alias("_typical")))
+
+
 def question_dwell_outliers(v: DataFrame, times: int = 10) -> DataFrame:
     """Visits that lasted more than ``times`` the typical (median) duration of their question.
 
-    Only visits that end after they start count. The median is taken per question in microseconds, from
-    counts of equal durations that combine before the shuffle.
+    Only visits that end after they start count.
     """
     lasting = v.withColumn("_micros", micros_between("session_start_time", "session_end_time")).where("_micros > 0")
-    typical = lasting.groupBy("question_id").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _micros)").cast("bigint").alias("_typical"))
-    return (lasting.join(typical, "question_id").where(F.col("_micros") > times * F.col("_typical"))
+    return (lasting.join(typical_durations(lasting), "question_id").where(F.col("_micros") > times * F.col("_typical"))
             .select("session_id", "test_id", "student_id", "question_id", "session_start_time",
                     (F.col("_micros") / 1e6).alias("duration_seconds"), (F.col("_typical") / 1e6).alias("typical_seconds"),
                     (F.col("_micros") / F.col("_typical")).alias("times_typical")))

@@ -1,17 +1,11 @@
-"""Publishing of dashboard reports and the incrementally maintained daily
-activity report.
+"""Publishing of dashboard reports, and the session statistics that the
+frequently refreshed reports are made from.
 
 Publishing writes each report as a new committed snapshot; readers always
 see the last complete publication, so a failed run never leaves a report
-half replaced. The shared visit set is persisted for the length of a run so
-the reports do not each recompute it.
-
-The incremental daily report keeps, between runs, the per-(test, student,
-question) first start, last end and visit count (as append-only partials),
-the set of visit ids already counted, and per (start date, end date) how many
-rows carry each test, student and question. A run takes the newly stored
-rows, turns the visits not yet counted into +1/-1 changes of those counts,
-and derives the report from the counts alone.
+half replaced. The daily run persists the shared visit set, so that its
+reports do not each recompute it. The hourly run reads the visits stored
+since the last one and updates the statistics of the days they belong to.
 """
 
 from __future__ import annotations
@@ -21,15 +15,15 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from examflow.functions.time import utc_date
 from examflow.plans import reports
-from examflow.plans.activity import session_stats
 from examflow.plans.base import TRIPLE, final_answers, visits
 from examflow.session import new_work_dir
 from examflow.sources import storage
+from examflow.sources.batches import read_batches, write_batch
 from examflow.sources.lake import Lake
+from examflow.sources.streams import read_landing_stream
 from examflow.sources.tables import Tables
 
 DAILY_REPORTS = ("tests_started", "tests_completed", "incomplete_reasons", "over_deadline_submissions",
@@ -49,8 +43,7 @@ def daily_reports(t: Tables, v: DataFrame, a: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def hourly_reports(v: DataFrame) -> dict[str, DataFrame]:
-    stats = session_stats(v)
+def hourly_reports(stats: DataFrame) -> dict[str, DataFrame]:
     return {"daily_session_stats": reports.daily_session_stats(stats),
             "hourly_session_stats": reports.hourly_session_stats(stats)}
 
@@ -80,137 +73,88 @@ def publish_daily(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
         a.unpersist()
 
 
-def publish_hourly(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
-    v = visits(Tables(spark, root).session_log).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return publish(spark, lake, hourly_reports(v))
-    finally:
-        v.unpersist()
-
+class SessionActivity:
+    """The session statistics (per test, student and question) of a visit log, kept current under ``root``.
 
-class IncrementalDailyStats:
-    """daily_session_stats kept current from newly stored visit rows.
-
-    Run ``n`` writes ``<root>/run=n/{ids,partials,counts}`` and then a
-    ``_COMMITTED`` marker; only committed runs are part of the state, so a
-    failed run is simply ignored by the next one.
+    The rows lie in one partition for each date of a first visit. A batch of stored visits replaces the partitions
+    that its tests and visits belong to; the rest is not read in full. Every row remembers the batch that changed it
+    last, so a batch that is run again after a failure adds nothing.
     """
 
+    _SCHEMA = ("test_id long, student_id long, question_id long, total_session_id_each_test_per_student long, "
+               "test_start_datetime timestamp, test_end_datetime timestamp, changed_by long, first_date date")
+    _MEASURES = ["total_session_id_each_test_per_student", "test_start_datetime", "test_end_datetime"]
+    #: Visit ids grow over time, so new visits and their copies meet few ranges of ids.
+    _ID_RANGE = 10_000_000
+    _MOST_RANGES = 1000
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _runs(self) -> list[int]:
-        runs = [int(d.split("=")[1]) for d in storage.list_dirs(self.spark, self.root) if d.startswith("run=")]
-        return sorted(r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/_COMMITTED"))
-
-    def _partials(self) -> DataFrame:
-        """Per-(test, student, question) partial aggregates: the latest compacted fold plus later runs."""
-        runs = self._runs()
-        folded = [r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/partials_folded/_SUCCESS")]
-        start = folded[-1] if folded else None
-        paths = ([f"{self.root}/run={start}/partials_folded"] if start else []) + [
-            f"{self.root}/run={r}/partials" for r in runs if start is None or r > start]
-        if not paths:
-            return self.spark.createDataFrame([], self._PARTIALS)
-        return self.spark.read.schema(self._PARTIALS).parquet(*paths)
-
-    def _seen_ids(self) -> DataFrame:
-        """Ids of all visits already counted: the latest fold and later runs."""
-        runs = self._runs()
-        folded = [r for r in runs if storage.exists(self.spark, f"{self.root}/run={r}/ids_folded/_SUCCESS")]
-        start = folded[-1] if folded else None
-        paths = ([f"{self.root}/run={start}/ids_folded"] if start else []) + [
-            f"{self.root}/run={r}/ids" for r in runs if start is None or r > start]
-        return (self.spark.read.schema("session_id bigint").parquet(*paths) if paths
-                else self.spark.createDataFrame([], "session_id bigint"))
-
-    def _read_last(self, part: str, schema: str) -> DataFrame:
-        runs = self._runs()
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/run={runs[-1]}/{part}")
-
-    _PARTIALS = ("test_id bigint, student_id bigint, question_id bigint, first_start timestamp, "
-                 "last_end timestamp, n bigint")
-    _COUNTS = "d1 date, d2 date, kind string, value bigint, n bigint"
-
-    def run(self, session_log: DataFrame) -> None:
-        """Fold newly stored rows into the kept state.
-
-        Rows are new by their visit id alone, whatever their storage time or date, so rows may be passed
-        again and in any order. Of copies that reach different runs, the one counted first stays.
-        """
-        new_v = visits(session_log).join(self._seen_ids(), "session_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        delta = new_v.groupBy(*TRIPLE).agg(F.min("session_start_time").alias("first_start"),
-                                           F.max("session_end_time").alias("last_end"), F.count("*").alias("n"))
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        old = (self._partials().join(delta.select(*TRIPLE), TRIPLE, "left_semi")
-               .groupBy(*TRIPLE).agg(F.min("first_start").alias("os"), F.max("last_end").alias("oe"),
-                                     F.sum("n").alias("on")))
-        changed = delta.join(old, TRIPLE, "left").select(
-            *TRIPLE, "os", "oe", "on",
-            F.least("first_start", F.coalesce("os", "first_start")).alias("ns"),
-            F.greatest("last_end", F.coalesce("oe", "last_end")).alias("ne"),
-            (F.col("n") + F.coalesce(F.col("on"), F.lit(0))).alias("nn"))
-        changes = []
-        for sign, s, e in ((-1, "os", "oe"), (1, "ns", "ne")):
-            side = changed.where(F.col(s).isNotNull()).select(
-                utc_date(s).alias("d1"), utc_date(e).alias("d2"), *TRIPLE,
-                F.col("on" if sign < 0 else "nn").alias("sessions"))
-            for kind in ("test_id", "student_id", "question_id"):
-                changes.append(side.select("d1", "d2", F.lit(kind).alias("kind"), F.col(kind).alias("value"),
-                                           F.lit(sign).cast("bigint").alias("n")))
-            changes.append(side.select("d1", "d2", F.lit("sessions").alias("kind"),
-                                       F.lit(None).cast("bigint").alias("value"),
-                                       (F.col("sessions") * sign).cast("bigint").alias("n")))
-        counts = self._read_last("counts", self._COUNTS)
-        for c in changes:
-            counts = counts.unionByName(c)
-        counts = (counts.groupBy("d1", "d2", "kind", "value").agg(F.sum("n").cast("bigint").alias("n"))
-                  .where(F.col("n") != 0))
-        runs = self._runs()
-        taken = [int(d.split("=")[1]) for d in storage.list_dirs(self.spark, self.root) if d.startswith("run=")]
-        n = max(taken, default=0) + 1
-        base = f"{self.root}/run={n}"
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def stats(self) -> DataFrame:
+        """One row per test, student and question."""
+        path = f"{self.root}/stats"
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], self._SCHEMA)
+        return self.spark.read.schema(self._SCHEMA).parquet(path).where("test_id is not null")
+
+    def _not_counted(self, v: DataFrame, batch_id: int) -> DataFrame:
+        """The visits that no other batch has counted."""
+        ranges = [row[0] for row in v.select("id_range").distinct().limit(self._MOST_RANGES + 1).collect()]
+        counted = read_batches(self.spark, f"{self.root}/counted", "session_id long, id_range long").where(F.col("batch_id") != batch_id)
+        if len(ranges) <= self._MOST_RANGES:
+            counted = counted.where(F.col("id_range").isin(ranges))
+        return v.join(counted.select("id_range", "session_id"), ["id_range", "session_id"], "left_anti")
+
+    def add(self, session_log: DataFrame, batch_id: int) -> None:
+        """Count the visits of newly stored rows. Of copies that reach different batches the first one counts."""
+        v = visits(session_log).withColumn("id_range", F.floor(F.col("session_id") / self._ID_RANGE))
+        new = self._not_counted(v, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_v.select("session_id").write.parquet(f"{base}/ids")
-            delta.write.parquet(f"{base}/partials")
-            counts.write.parquet(f"{base}/counts")
-            storage.write_marker(self.spark, f"{base}/_COMMITTED", str(len(runs) + 1))
+            stats = self.stats()
+            fresh = new.groupBy(*TRIPLE).agg(F.count("*").alias(self._MEASURES[0]), F.min("session_start_time").alias(self._MEASURES[1]),
+                                             F.max("session_end_time").alias(self._MEASURES[2]))
+            # reads one column of the statistics; the result is a list of dates
+            of_tests = stats.join(new.select("test_id").distinct(), "test_id", "left_semi").select("first_date")
+            dates = [row[0] for row in of_tests.union(new.select(utc_date("session_start_time"))).distinct().collect()]
+            if dates:
+                self._replace(stats.where(F.col("first_date").isin(dates)), fresh, dates, batch_id)
+            write_batch(new.select("session_id", "id_range"), f"{self.root}/counted", batch_id, ["id_range"])
         finally:
-            new_v.unpersist()
-            delta.unpersist()
-
-    def run_new_files(self, folder: str, schema: T.StructType) -> None:
-        """Fold the files stored in the visit log's ``folder`` since the last call; older files are not read."""
-        files = self.spark.readStream.schema(schema).parquet(folder)
-        query = (files.writeStream.option("checkpointLocation", f"{self.root}/_checkpoint").trigger(availableNow=True)
-                 .foreachBatch(lambda batch, _: self.run(batch)).start())
-        query.awaitTermination()
-
-    def compact(self) -> None:
-        """Fold the runs' partial aggregates and visit ids into one each, stored with the latest run."""
-        runs = self._runs()
-        if not runs:
-            return
-        folded = self._partials().groupBy(*TRIPLE).agg(
-            F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
-            F.sum("n").cast("bigint").alias("n"))
-        folded.write.parquet(f"{self.root}/run={runs[-1]}/partials_folded")
-        self._seen_ids().write.parquet(f"{self.root}/run={runs[-1]}/ids_folded")
-
-    def result(self) -> DataFrame:
-        """The daily activity report from the kept counts."""
-        counts = self._read_last("counts", self._COUNTS)
-
-        def distinct(kind):
-            return F.count_if(F.col("kind") == kind).cast("bigint")
-        return counts.groupBy(F.col("d1").alias("session_start_date"), F.col("d2").alias("session_end_date")).agg(
-            distinct("test_id").alias("no_of_tests_per_day"),
-            distinct("student_id").alias("no_of_students_per_day"),
-            F.sum(F.when(F.col("kind") == "sessions", F.col("n"))).cast("bigint").alias("total_sessions"),
-            distinct("question_id").alias("no_of_questions_per_day"))
+            new.unpersist()
+
+    def _replace(self, stats: DataFrame, fresh: DataFrame, dates: list[dt.date], batch_id: int) -> None:
+        """Merge ``fresh`` into the rows of ``dates`` and write these dates anew."""
+        old = stats.select(*TRIPLE, F.struct("changed_by", *self._MEASURES).alias("old"), F.lit(None).alias("new"))
+        new = fresh.select(*TRIPLE, F.lit(None).alias("old"), F.struct(*self._MEASURES).alias("new"))
+        # after a failure a row may lie in two partitions; the one changed last is right
+        both = old.unionByName(new).groupBy(*TRIPLE).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        done = F.col("new").isNull() | F.coalesce(F.col("old.changed_by") == batch_id, F.lit(False))
+        count, first, last = self._MEASURES
+        merged = both.select(
+            *TRIPLE,
+            F.when(done, F.col(f"old.{count}")).otherwise(F.coalesce(f"old.{count}", F.lit(0)) + F.col(f"new.{count}")).alias(count),
+            F.when(done, F.col(f"old.{first}")).otherwise(F.least(f"old.{first}", f"new.{first}")).alias(first),
+            F.when(done, F.col(f"old.{last}")).otherwise(F.greatest(f"old.{last}", f"new.{last}")).alias(last),
+            F.when(done, F.col("old.changed_by")).otherwise(F.lit(batch_id)).cast("bigint").alias("changed_by"),
+        ).withColumn("first_date", utc_date(first))
+        # a date that lost all its rows is replaced too
+        every_date = self.spark.createDataFrame([(None,) * 7 + (date,) for date in dates], self._SCHEMA)
+        (merged.unionByName(every_date).hint("rebalance", "first_date").sortWithinPartitions("first_date", "test_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("first_date").parquet(f"{self.root}/stats"))
+
+    def add_new_files(self, folder: str, file_glob: str | None = None) -> None:
+        """Count the files stored in the visit log's ``folder`` since the last call; older files are not read."""
+        files = read_landing_stream(self.spark, "session_log", folder, file_glob=file_glob)
+        (files.writeStream.option("checkpointLocation", f"{self.root}/_checkpoint").trigger(availableNow=True)
+         .foreachBatch(self.add).start()).awaitTermination()
+
+
+def publish_hourly(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+    """Publish session activity by day and by hour; only visits stored since the last run are read from the log."""
+    activity = SessionActivity(spark, f"{lake.root}/session_activity")
+    activity.add_new_files(root, "session_log.parquet")
+    return publish(spark, lake, hourly_reports(activity.stats()))
 
 
 # ---- jobs: (spark, root) -> DataFrame -------------------------------------------------------------

@@ -64,21 +64,19 @@ def unanswered_questions(test_assignment: DataFrame, question: DataFrame, answer
                          v: DataFrame) -> DataFrame:
     """Questions of an assigned test the student has not answered, with a visited flag.
 
-    Answered and visited triples are merged into one flag table first, so the
-    (pair x question) rows meet a single join instead of an anti join plus a
-    left join.
+    Answers and visits become two lists of questions per attempt, which are subtracted from the list of the test's
+    questions, so the shuffles carry one row per attempt and not one for each of its questions.
     """
-    pairs = test_assignment.select(*PAIR).distinct()
-    expected = pairs.join(test_questions(question), "test_id", "inner")
     answered = (answer.where(F.col("choice_id").isNotNull() & F.col("student_id").isNotNull())
-                .select(*TRIPLE, F.lit(1).alias("answered"), F.lit(0).alias("visited")))
-    seen = v.select(*TRIPLE, F.lit(0).alias("answered"), F.lit(1).alias("visited"))
-    flags = answered.unionByName(seen).groupBy(*TRIPLE).agg(
-        F.max("answered").alias("answered"), F.max("visited").alias("visited"))
+                .select(*PAIR, F.col("question_id").alias("answered"), F.lit(None).cast("bigint").alias("visited")))
+    seen = v.select(*PAIR, F.lit(None).cast("bigint").alias("answered"), F.col("question_id").alias("visited"))
+    attempts = answered.unionByName(seen).groupBy(*PAIR).agg(F.collect_set("answered").alias("answered"), F.collect_set("visited").alias("visited"))
+    questions = test_questions(question).groupBy("test_id").agg(F.collect_list("question_id").alias("questions"))
+    nothing = F.array().cast("array<bigint>")
     return (
-        expected.join(flags, TRIPLE, "left")
-        .where(F.coalesce(F.col("answered"), F.lit(0)) == 0)
-        .select(*TRIPLE, (F.coalesce(F.col("visited"), F.lit(0)) == 1).alias("visited"))
+        test_assignment.select(*PAIR).distinct().join(attempts, PAIR, "left").join(questions, "test_id")
+        .select(*PAIR, "visited", F.explode(F.array_except("questions", F.coalesce("answered", nothing))).alias("question_id"))
+        .select(*TRIPLE, F.array_contains(F.coalesce("visited", nothing), F.col("question_id")).alias("visited"))
     )
 
 

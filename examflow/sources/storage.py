@@ -23,11 +23,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file (used as a commit marker)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from examflow.functions.time import micros_between_seconds
@@ -56,16 +57,30 @@ def test_difficulty_matches_exact_minimiser(spark):
         assert got[q].answers == len(ys) and math.isclose(got[q].correct_share, sum(ys) / len(ys))
 
 
-def test_completion_model_beats_chance_on_held_out_attempts(spark):
+def test_completion_model_beats_chance_on_attempts_it_has_not_seen(spark):
     t = Tables(spark, data_dir("sf0.01"))
-    f = models.attempt_features(t.test_assignment, t.session_log, t.answer, t.user_session_log, t.test)
-    assert models.holdout_auc(f) > 0.75
+    f = models.attempt_features(t.test_assignment, t.session_log, t.answer, t.user_session_log, t.test).persist()
+    scored = models.score_attempts(f).where("past").select("label", (1 - F.col("risk_unsubmitted")).alias("chance"))
+    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="chance").evaluate(scored) > 0.6
     risk = models.completion_risk_model(t.test_assignment, t.session_log, t.answer, t.user_session_log, t.test)
     open_pairs = f.where("label = 0").count()
     assert risk.count() == open_pairs
     assert risk.where("risk_unsubmitted < 0 or risk_unsubmitted > 1").count() == 0
 
 
+def test_risk_ignores_what_happens_after_the_first_half_hour(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    first = t.session_log.groupBy("test_id", "student_id").agg(F.min("session_start_time").alias("began"))
+    late = lambda rows, time: rows.join(first, ["test_id", "student_id"]).where(F.col(time) > F.col("began") + F.expr("INTERVAL 31 MINUTES"))
+    features = lambda log, answer: models.attempt_features(t.test_assignment, log, answer, t.user_session_log, t.test).drop("past")
+    early_log = t.session_log.join(late(t.session_log, "session_end_time").select("session_id"), "session_id", "left_anti").select(t.session_log.columns)
+    early_answers = t.answer.join(late(t.answer, "answer_timestamp").select("answer_id"), "answer_id", "left_anti").select(t.answer.columns)
+    assert early_log.count() < t.session_log.count()
+    known = features(early_log, early_answers).where("visited = 1")
+    whole = features(t.session_log, t.answer)
+    assert known.join(whole, known.columns, "left_anti").count() == 0
+
+
 def _within(est, true):
     return est == true if true < 100 else abs(est - true) <= 0.05 * true
 
