@@ -15,6 +15,8 @@ from examflow.llm.arrow_text import utf8
 from examflow.llm.secret_scans import SPLIT
 
 RULES = ("first", "largest", "split")
+#: Longer runs of white space than the split pattern's search can step back through.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class TokenSpans:
@@ -26,12 +28,22 @@ class TokenSpans:
         with open(ranks, "rb") as lines:
             known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("counts", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+        self.unsplit = tiktoken.Encoding("blanks", pat_str=r"(?s:.+)", mergeable_ranks=known, special_tokens={})
         self.size = np.zeros(max(known.values()) + 1, np.int64)
         self.size[list(known.values())] = [len(token) for token in known]
 
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids. The split pattern makes one piece of a run of blanks, but for the last one before a word."""
+        found, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += [self.encoding.encode_to_numpy(text[at:run.start()]), self.unsplit.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*found, self.encoding.encode_to_numpy(text[at:])]).astype(np.int64)
+
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each token. One that holds part of a code point covers all of it."""
-        ends = np.cumsum(self.size[self.encoding.encode_to_numpy(text.decode()).astype(np.int64)])
+        ends = np.cumsum(self.size[self.ids(text.decode())])
         starts = np.concatenate(([0], ends[:-1])).astype(np.int64) if len(ends) else ends
         # code points begun up to and with each byte
         begun = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
