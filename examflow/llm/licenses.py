@@ -11,6 +11,9 @@ SENTENCES = [
     ("apache-2.0-grant", 'Licensed under the Apache License, Version 2.0 (the "License")'),
     ("apache-comply", "you may not use this file except in compliance with the License"),
     ("apache-copy", "You may obtain a copy of the License at"),
+    ("apache-2.0-grant", "SPDX-License-Identifier: Apache-2.0"),
+    ("mit-name", "SPDX-License-Identifier: MIT"),
+    *[("mit-name", f"This {work} is licensed under the MIT License") for work in ("file", "project", "software", "work")],
     ("mit-name", "Released under the MIT License"),
     ("mit-name", "Licensed under the MIT License"),
     ("mit-name", "The MIT License"),
@@ -21,6 +24,11 @@ SENTENCES = [
      " Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial"
      " portions of the Software"),
+    ("gpl-free", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("gpl-2-free", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("gpl-3-name", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("gpl-2-name", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("mpl-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("gpl-3-name", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-3-name", "Licensed under the GNU General Public License, version 3"),
     ("gpl-2-name", "Licensed under the GNU General Public License, version 2"),
@@ -75,7 +83,7 @@ RULES = [
 ]
 #: A sentence can end at a mark before white space or the end, at a colon or semicolon, before an address, and at a line
 #: end unless the next line goes on in lower case or with a digit, behind the signs that open a comment.
-_WRAPPED = r"[^\S\n]*\n[\s&&[^\n]#*/;%-]*(?=[a-z0-9(])"
+_WRAPPED = r"[^\S\n]*\n(?:[^\S\n]|[#*/;%-])*(?=[a-z0-9(])"
 _BREAK = r"[.!?]+(?=\s|$)|[:;]+|\n+|\s(?=https?://)"
 
 
