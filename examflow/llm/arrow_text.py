@@ -8,8 +8,3 @@ import pyarrow as pa
 def utf8(column: pa.Array) -> list[bytes]:
     """The column's texts as UTF-8 bytes; a null is an empty text."""
     return [b"" if value is None else value for value in column.cast(pa.binary()).to_pylist()]
-
-
-def code_point(data: bytes, at: int) -> int:
-    """The number of code points before byte ``at``."""
-    return len(data[:at].decode("utf-8", "replace"))

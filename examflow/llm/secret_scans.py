@@ -9,11 +9,12 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.arrow_text import code_point, utf8
+from examflow.llm.arrow_text import utf8
 
 #: Kind, pattern, the group whose length counts, its least length, and strings of which a text must hold one.
 FORMS = [
@@ -102,12 +103,16 @@ class SecretScanner:
                  for order, (kind, form, group, least, parts) in enumerate(FORMS)
                  if unbroken >= least and any(part in lower for part in parts)
                  for match in form.finditer(text) if len(match[group]) >= least]
-        known = sorted((span.start, span.end) for span in spans)
+        known, behind = sorted((span.start, span.end) for span in spans), 0
         for match in _CANDIDATE.finditer(text) if unbroken >= LEAST else ():
+            while behind < len(known) and known[behind][1] <= match.start():
+                behind += 1
             # what known forms leave of it, each without the separator beside them
-            start, rest = match.start(), []
-            for a, b in known:
-                if a < match.end() and b > start:
+            start, rest, number = match.start(), [], behind
+            while number < len(known) and known[number][0] < match.end():
+                a, b = known[number]
+                number += 1
+                if b > start:
                     rest.append((start, a - 1 if a > start and _SEPARATOR.match(text, a - 1) else a))
                     start = b + 1 if b < match.end() and _SEPARATOR.match(text, b) else b
             for a, b in [*rest, (start, match.end())]:
@@ -115,6 +120,14 @@ class SecretScanner:
         return sorted(spans)
 
 
+def in_code_points(text: bytes, spans: list[Span]) -> list[dict]:
+    """The spans of a text with its code points as positions."""
+    if not spans:
+        return []
+    begun = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return [{"kind": span.kind, "start": int(begun[span.start]) - 1, "end": int(begun[span.end - 1])} for span in spans]
+
+
 def find_secrets(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", max_ratio: float = 2.0) -> DataFrame:
     """Spans of likely secrets in every document.
 
@@ -129,8 +142,7 @@ def find_secrets(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = SecretScanner(ranks, max_ratio)
         for batch in batches:
-            found = [[{"kind": s.kind, "start": code_point(data, s.start), "end": code_point(data, s.end)}
-                      for s in scanner.scan(data)] for data in utf8(batch.column(1))]
+            found = [in_code_points(data, scanner.scan(data)) for data in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(_SPAN))], [key, "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
