@@ -32,6 +32,8 @@ SMALL = 64
 #: Lanes in which a pair at the threshold agrees on average; the chance that it agrees in none is below exp(-24).
 AGREEING = 24
 BITS = 1024
+#: Sets that share a sketch are put in order in parts of about this many; each sketch parts them differently.
+PART = 50_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -137,11 +139,9 @@ def _alike(a: str, b: str) -> Column:
     return (4 * x >= 3 * y) & (4 * y >= 3 * x) & (7 * differing <= x + y)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, work: str) -> DataFrame:
-    """The pairs (a, b) of sets whose n-grams have a Jaccard similarity of 3/4 or more."""
-    pairs = _saved(pairs.distinct(), f"{work}-pairs")
-    needed = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-    needed = _saved(sets.join(needed, "set").select(F.col("doc").alias(key), "set"), f"{work}-needed")
+def _grams(wanted: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, path: str) -> DataFrame:
+    """The n-gram hashes (``grams``) of each ``set`` in ``wanted``, read again from one document that has it."""
+    needed = _saved(sets.join(wanted, "set").select(F.col("doc").alias(key), "set"), f"{path}-needed")
     if needed.count() <= 1_000_000:
         needed = F.broadcast(needed)
 
@@ -151,8 +151,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text
             found = [shingles(data).view(np.int64) for data in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set", "grams"])
 
-    grams = docs.select(key, text).join(needed, key).select("set", text).mapInArrow(hashes, "set long, grams array<long>")
-    grams = _saved(grams, f"{work}-grams")
+    found = docs.select(key, text).join(needed, key).select("set", text).mapInArrow(hashes, "set long, grams array<long>")
+    return _saved(found, f"{path}-grams")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, work: str) -> DataFrame:
+    """The pairs (a, b) of sets whose n-grams have a Jaccard similarity of 3/4 or more."""
+    pairs = _saved(pairs.distinct(), f"{work}-pairs")
+    needed = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+    grams = _grams(needed, sets, docs, key, text, n, work)
     both = (pairs.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("x")), "a")
             .join(grams.select(F.col("set").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -168,6 +175,39 @@ def _ungrouped(held: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(apart, "sketch")
 
 
+def rarest_grams(grams: DataFrame, common: int) -> DataFrame:
+    """Of each set, the n-grams by which every similar set can be found, as rows (``sketch``, ``set``, ``holders``, ``light``).
+
+    With all n-grams in one order, two sets with a Jaccard similarity of 3/4 or more have one in common among the
+    first quarter of each. The order is by ``holders``, the number of sets that have the n-gram, so passages that many
+    sets quote come last. A set is light if at most a seventh of its n-grams have ``common`` holders or fewer.
+    N-grams of one set alone take their places in the order but are not returned.
+    """
+    each = grams.select("set", F.size("grams").alias("size"), F.explode("grams").alias("sketch"))
+    holders = each.groupBy("sketch").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("set")
+    return (each.join(holders, "sketch")
+            .withColumn("_at", F.row_number().over(own.orderBy("holders", "sketch")))
+            .withColumn("_alone", F.col("size") - F.count(F.lit(1)).over(own))
+            .withColumn("_rare", F.col("_alone") + F.count(F.when(F.col("holders") <= common, 1)).over(own))
+            .where(F.col("_alone") + F.col("_at") <= F.floor(F.col("size") / 4) + 1)
+            .select("sketch", "set", "holders", (7 * F.col("_rare") <= F.col("size")).alias("light")))
+
+
+def sharing_rare_grams(held: DataFrame, common: int) -> DataFrame:
+    """Pairs (``x``, ``y``) of sets from different components that share one of their rarest n-grams.
+
+    Similar sets that share no n-gram of ``common`` holders or fewer differ in all of those, so one of the two is
+    light. Other pairs behind a common passage are not formed.
+    """
+    row = F.struct(*(c for c in held.columns if c not in ("sketch", "holders")))
+    one, two = held.select("sketch", "holders", row.alias("x")), held.select("sketch", row.alias("y"))
+    few = one.where(F.col("holders") <= common).join(two, "sketch").where("x.component < y.component")
+    many = one.where((F.col("holders") > common) & F.col("x.light")).join(two, "sketch").where(
+        "x.component < y.component or (x.component > y.component and not y.light)")
+    return few.select("x", "y").unionByName(many.select("x", "y"))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, partners: int = 8,
                       common: int = 64) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 3/4 or more between their word ``n``-grams.
@@ -178,8 +218,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Equal sets count as one from the start. Sets that share a sketch are first compared with up to ``partners``
     others each, which joins large groups of copies, and then with a neighbour from another group in every sketch,
-    which joins most stragglers; last, all those that share a sketch but are not yet in one group are compared. Sketches shared by over ``common`` sets come from passages that many documents quote;
-    sets that have few of them are found by their other sketches and leave them.
+    which joins most stragglers. Last, all those that share a sketch but are not yet in one group are compared.
+    Sketches that over ``common`` sets of several groups still share come from passages that many documents quote;
+    their sets are compared where they share one of their rarest n-grams, which misses no similar pair.
     """
     work = new_work_dir(docs.sparkSession, "ngram-join")
     rows = _saved(_sketched(docs, key, text, n), f"{work}/sketched")
@@ -189,17 +230,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = _saved(rows.select("set", F.explode("sketches").alias("sketch"))
                     .withColumns({"_least": F.min("set").over(by_sketch), "_most": F.max("set").over(by_sketch)})
                     .where("_least != _most").select("sketch", "set").distinct(), f"{work}/shared")
-    held = shared.join(shared.groupBy("sketch").agg(F.count(F.lit(1)).alias("sets")), "sketch")
-    spare = F.when(F.col("size") < SMALL * 4 / 3, 0).otherwise(AGREEING / 8)
-    quoting = (held.where(F.col("sets") > common).groupBy("set").agg(F.count(F.lit(1)).alias("quoted"))
-               .join(sets, "set").where(F.col("quoted") <= spare).select("set", F.lit(True).alias("quotes")))
     bits = rows.where("bits is not null").groupBy("set").agg(F.first("bits").alias("bits"), F.first("size").alias("size"))
-    held = _saved(held.join(quoting, "set", "left").where((F.col("sets") <= common) | F.col("quotes").isNull())
-                  .select("sketch", "set").join(bits, "set"), f"{work}/held")
+    large = shared.groupBy("sketch").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("sketch", "set"), F.coalesce("parts", F.lit(1)))
+    held = _saved(shared.join(large, "sketch", "left").select("sketch", "set", part.alias("part")).join(bits, "set"), f"{work}/held")
 
     # partners: the next set by hash in a few sketches, which similar sets choose alike
     few = Window.partitionBy("set").orderBy(F.xxhash64("sketch"))
-    dealt = Window.partitionBy("sketch").orderBy(F.xxhash64("set", "sketch"))
+    dealt = Window.partitionBy("sketch", "part").orderBy(F.xxhash64("set", "sketch"))
     this = F.struct("set", "size", "bits")
     near = (held.withColumn("_at", F.row_number().over(few)).where(F.col("_at") <= partners)
             .select(this.alias("x"), F.lag(this).over(dealt).alias("y")).where(F.col("y").isNotNull() & _alike("x", "y")))
@@ -216,9 +254,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = connected_components(links, "a", "b")
 
     left = _saved(_ungrouped(left.drop("component"), groups), f"{work}/apart")
+    quoted = left.groupBy("sketch").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > common).select("sketch")
+    quoting = _saved(left.join(quoted, "sketch").select("set").distinct(), f"{work}/quoting")
+    left = left.join(quoted, "sketch", "left_anti")
     one, two = left.select("sketch", that.alias("x")), left.select("sketch", that.alias("y"))
     rest = one.join(two, "sketch").where((F.col("x.component") < F.col("y.component")) & _alike("x", "y"))
-    more = _verified(rest.select(*ordered), sets, docs, key, text, n, f"{work}/rest")
+    rarest = rarest_grams(_grams(quoting, sets, docs, key, text, n, f"{work}/quoting"), common)
+    rarest = _saved(_ungrouped(rarest.join(bits, "set"), groups), f"{work}/rarest")
+    behind = sharing_rare_grams(rarest, common).where(_alike("x", "y"))
+    more = _verified(rest.select(*ordered).unionByName(behind.select(*ordered)), sets, docs, key, text, n, f"{work}/rest")
     groups = connected_components(links.unionByName(more), "a", "b")
 
     named = sets.join(groups.withColumnRenamed("node", "set"), "set", "left")

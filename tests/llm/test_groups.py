@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from examflow.llm import ngram_join, toxicity, vector_dedup
 
@@ -42,6 +43,32 @@ def test_similar_documents_against_brute_force(spark):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_documents_behind_a_common_passage(spark):
+    rng = np.random.default_rng(6)
+    header, texts = " ".join(f"h{i}" for i in range(60)), []
+    for i in range(300):  # own parts from much shorter to longer than the passage; every tenth text has a near copy
+        own = [f"w{n}" for n in rng.integers(0, 5000, 5 + i % 90)]
+        texts.append(f"{header} {' '.join(own)}")
+        if i % 10 == 0:
+            texts.append(f"{header} {' '.join(own[:-2])} new")
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    want = components(range(len(sets)), links)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, common=8).collect()} == want
+    assert len(set(want.values())) > 200
+
+
+def test_pairs_behind_a_common_passage_grow_with_the_sets(spark):
+    def pairs(count):
+        grams = [(i, list(range(60)) + [1000 + 100 * (i // 2) + j for j in range(40)]) for i in range(count)]
+        frame = spark.createDataFrame(grams, "set long, grams array<long>")
+        held = ngram_join.rarest_grams(frame, 8).withColumn("component", F.col("set"))
+        return {(r.a, r.b) for r in ngram_join.sharing_rare_grams(held, 8).selectExpr("x.set a", "y.set b").collect()}
+
+    assert pairs(200) == {(i, i + 1) for i in range(0, 200, 2)}
+
+
 def test_no_documents(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
