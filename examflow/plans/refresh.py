@@ -16,6 +16,7 @@ from examflow.plans.ingest import INGEST_ANSWERS_SQL, INGEST_CHOICES_SQL, INGEST
 from examflow.plans.publish import daily_reports, hourly_reports, publish, published
 from examflow.plans.reports import QUESTION_STATS_SQL
 from examflow.session import new_work_dir
+from examflow.sources import storage
 from examflow.sources.lake import Lake
 from examflow.sources.streams import read_visit_stream
 from examflow.sources.tables import LOAD_ORDER, read_table
@@ -46,7 +47,8 @@ def refresh_dashboards(messages: DataFrame, landing: str, root: str) -> Lake:
     load_landing(spark, landing, lake, tuple(table for table in LOAD_ORDER if table != "answer"))
     reload_quarantine(lake, "answer")
     incremental_answer_load(spark, landing, lake, file_glob="answer.parquet", name="landed_answers")
-    incremental_answer_load(spark, paths.answers, lake, name="streamed_answers")
+    if storage.exists(spark, paths.answers):  # the stream makes this folder with its first message
+        incremental_answer_load(spark, paths.answers, lake, name="streamed_answers")
     curated = SimpleNamespace(**{table: lake.curated(table) for table in LOAD_ORDER})
     log = whole_visit_log(read_table(spark, landing, "session_log"), stored_visits(spark, paths))
     v = visits(log).persist(StorageLevel.MEMORY_AND_DISK)

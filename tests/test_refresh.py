@@ -29,3 +29,16 @@ def test_messages_split_over_runs(spark):
         state = run()
     assert run() == state
     assert state[0]["question_stats"] == spark_rows(refresh.refresh_dashboards_job(spark, root))[1]
+
+
+def test_tables_stored_as_folders_of_files(spark):
+    root, folders = data_dir("sf0.001"), new_work_dir(spark, "refresh-folders")
+    for table in (*LOAD_ORDER, "session_log", "visit_messages"):
+        Tables(spark, root)[table].repartition(2).write.parquet(f"{folders}/{table}.parquet")
+    assert_same(refresh.refresh_dashboards_job(spark, folders), duck(root), refresh.REFRESHED_QUESTION_STATS_SQL)
+
+
+def test_landing_files_without_any_message(spark):
+    root, work = data_dir("sf0.001"), new_work_dir(spark, "refresh-no-messages")
+    lake = refresh.refresh_dashboards(read_visit_stream(spark, folder=root, file_glob="none_yet.parquet"), root, work)
+    assert publish.published(lake, "question_stats").count() == lake.curated("question").count() > 0
