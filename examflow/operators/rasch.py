@@ -12,6 +12,11 @@ so a third, closed-form step moves them to the shift that minimises the
 penalty; that removes the one slow direction of alternating updates.
 Parameters are checkpointed to the shared checkpoint folder every iteration
 so the lineage stays short.
+
+The responses are kept twice, dealt out by student and by question. Each step
+joins one side's parameters where the responses lie and sends every response
+once to the other side. No parameters are broadcast: they grow with the
+responses, and every iteration would collect them anew.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Responses that one task keeps.
+PART = 250_000
+
 
 def _p(theta: str, b: str) -> F.Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.col(b) - F.col(theta)))
@@ -62,23 +70,23 @@ def fit_rasch(responses: DataFrame, work_dir: str, *, tol: float = 1e-5,
     cuts the lineage.
     """
     spark = responses.sparkSession
-    d = responses.select("student_id", "question_id", F.col("y").cast("double").alias("y")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    d = responses.select("student_id", "question_id", F.col("y").cast("double").alias("y"))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(d.count() / PART))
+    by_student, by_question = (d.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK) for key in ("student_id", "question_id"))
 
     def stored(df: DataFrame, name: str, i: int) -> DataFrame:
         path = f"{work_dir}/{name}/i={i}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).hint("shuffle_hash")
 
     try:
-        theta = stored(d.select("student_id").distinct().withColumn("theta", F.lit(0.0)), "theta", 0)
-        b = stored(d.select("question_id").distinct().withColumn("b", F.lit(0.0)), "b", 0)
+        theta = stored(by_student.select("student_id").distinct().withColumn("theta", F.lit(0.0)), "theta", 0)
+        b = stored(by_question.select("question_id").distinct().withColumn("b", F.lit(0.0)), "b", 0)
         omega, previous = 1.0, None
         for i in range(1, max_iter + 1):
-            with_b = d.join(b, "question_id")
-            new_theta = stored(_newton(with_b.join(theta, "student_id").withColumn("p", _p("theta", "b")),
+            new_theta = stored(_newton(by_question.join(b, "question_id").join(theta, "student_id").withColumn("p", _p("theta", "b")),
                                        "student_id", "theta", -1.0, omega), "theta", i)
-            new_b = stored(_newton(d.join(new_theta, "student_id").join(b, "question_id")
+            new_b = stored(_newton(by_student.join(new_theta, "student_id").join(b, "question_id")
                                    .withColumn("p", _p("theta", "b")), "question_id", "b", 1.0, omega), "b", i)
             moves = (new_theta.select(F.col("theta").alias("x"), F.col("_step").alias("dx"))
                      .unionByName(new_b.select(F.col("b").alias("x"), F.col("_step").alias("dx"))))
@@ -95,4 +103,5 @@ def fit_rasch(responses: DataFrame, work_dir: str, *, tol: float = 1e-5,
             previous = largest
         raise RuntimeError(f"Rasch fit did not converge in {max_iter} iterations")
     finally:
-        d.unpersist()
+        by_student.unpersist()
+        by_question.unpersist()

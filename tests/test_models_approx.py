@@ -8,9 +8,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from examflow.functions.time import micros_between_seconds
+from examflow.operators import rasch
 from examflow.plans import approx, models
 from examflow.plans.activity import attempt_times
 from examflow.plans.base import TRIPLE, visits
+from examflow.session import new_work_dir
 from examflow.sources.tables import Tables
 from tests.helpers import data_dir
 
@@ -57,6 +59,18 @@ def test_difficulty_matches_exact_minimiser(spark):
         assert got[q].answers == len(ys) and math.isclose(got[q].correct_share, sum(ys) / len(ys))
 
 
+def test_difficulty_model_broadcasts_no_parameters(spark, monkeypatch):
+    t, plans = Tables(spark, data_dir("sf0.001")), []
+    step = rasch._newton
+
+    def seen(joined, *args):
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return step(joined, *args)
+    monkeypatch.setattr(rasch, "_newton", seen)
+    rasch.fit_rasch(models.difficulty_responses(t.question, t.choice, t.answer), new_work_dir(spark, "rasch-plans"))
+    assert plans and not any("BroadcastHashJoin" in plan.split("InMemoryRelation")[0] for plan in plans)
+
+
 def test_completion_model_beats_chance_on_attempts_it_has_not_seen(spark):
     t = Tables(spark, data_dir("sf0.01"))
     f = models.attempt_features(t.test_assignment, t.session_log, t.answer, t.user_session_log, t.test).persist()
