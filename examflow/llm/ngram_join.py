@@ -139,6 +139,17 @@ def _alike(a: str, b: str) -> Column:
     return (4 * x >= 3 * y) & (4 * y >= 3 * x) & (7 * differing <= x + y)
 
 
+def _candidates(near: DataFrame, bits: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) among the sets ``x`` and ``y`` that can be similar.
+
+    A set is in many sketches, so its bits are joined here, once for each pair, and not carried along with every sketch.
+    """
+    pairs = near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    this = F.struct("size", "bits")
+    return (pairs.join(bits.select(F.col("set").alias("a"), this.alias("x")), "a")
+            .join(bits.select(F.col("set").alias("b"), this.alias("y")), "b").where(_alike("x", "y")).select("a", "b"))
+
+
 def _grams(wanted: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, path: str) -> DataFrame:
     """The n-gram hashes (``grams``) of each ``set`` in ``wanted``, read again from one document that has it."""
     needed = _saved(sets.join(wanted, "set").select(F.col("doc").alias(key), "set"), f"{path}-needed")
@@ -230,37 +241,37 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = _saved(rows.select("set", F.explode("sketches").alias("sketch"))
                     .withColumns({"_least": F.min("set").over(by_sketch), "_most": F.max("set").over(by_sketch)})
                     .where("_least != _most").select("sketch", "set").distinct(), f"{work}/shared")
-    bits = rows.where("bits is not null").groupBy("set").agg(F.first("bits").alias("bits"), F.first("size").alias("size"))
+    bits = _saved(rows.where("bits is not null").groupBy("set").agg(F.first("bits").alias("bits"), F.first("size").alias("size")), f"{work}/bits")
     large = shared.groupBy("sketch").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("sketch", "set"), F.coalesce("parts", F.lit(1)))
-    held = _saved(shared.join(large, "sketch", "left").select("sketch", "set", part.alias("part")).join(bits, "set"), f"{work}/held")
+    held = shared.join(large, "sketch", "left").select("sketch", "set", part.alias("part"))
 
     # partners: the next set by hash in a few sketches, which similar sets choose alike
     few = Window.partitionBy("set").orderBy(F.xxhash64("sketch"))
     dealt = Window.partitionBy("sketch", "part").orderBy(F.xxhash64("set", "sketch"))
-    this = F.struct("set", "size", "bits")
     near = (held.withColumn("_at", F.row_number().over(few)).where(F.col("_at") <= partners)
-            .select(this.alias("x"), F.lag(this).over(dealt).alias("y")).where(F.col("y").isNotNull() & _alike("x", "y")))
-    ordered = (F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
-    links = _verified(near.select(*ordered), sets, docs, key, text, n, f"{work}/near")
+            .select(F.col("set").alias("x"), F.lag("set").over(dealt).alias("y")).where("y is not null"))
+    links = _verified(_candidates(near, bits), sets, docs, key, text, n, f"{work}/near")
     groups = connected_components(links, "a", "b")
 
     # every set next to one of another group in each of its sketches
     left = _saved(_ungrouped(held, groups), f"{work}/open")
-    that = F.struct("set", "size", "bits", "component")
-    near = (left.select(that.alias("x"), F.lag(that).over(dealt).alias("y"))
-            .where((F.col("x.component") != F.col("y.component")) & _alike("x", "y")))
-    links = links.unionByName(_verified(near.select(*ordered), sets, docs, key, text, n, f"{work}/next"))
+    this = F.struct("set", "component")
+    near = (left.select(this.alias("x"), F.lag(this).over(dealt).alias("y")).where("x.component != y.component")
+            .select(F.col("x.set").alias("x"), F.col("y.set").alias("y")))
+    links = links.unionByName(_verified(_candidates(near, bits), sets, docs, key, text, n, f"{work}/next"))
     groups = connected_components(links, "a", "b")
 
-    left = _saved(_ungrouped(left.drop("component"), groups), f"{work}/apart")
+    that = F.struct("set", "size", "bits", "component")
+    ordered = (F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
+    left = _saved(_ungrouped(left.drop("component"), groups).join(bits, "set"), f"{work}/apart")
     quoted = left.groupBy("sketch").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > common).select("sketch")
     quoting = _saved(left.join(quoted, "sketch").select("set").distinct(), f"{work}/quoting")
     left = left.join(quoted, "sketch", "left_anti")
     one, two = left.select("sketch", that.alias("x")), left.select("sketch", that.alias("y"))
     rest = one.join(two, "sketch").where((F.col("x.component") < F.col("y.component")) & _alike("x", "y"))
     rarest = rarest_grams(_grams(quoting, sets, docs, key, text, n, f"{work}/quoting"), common)
-    rarest = _saved(_ungrouped(rarest.join(bits, "set"), groups), f"{work}/rarest")
+    rarest = _saved(_ungrouped(rarest, groups).join(bits, "set"), f"{work}/rarest")
     behind = sharing_rare_grams(rarest, common).where(_alike("x", "y"))
     more = _verified(rest.select(*ordered).unionByName(behind.select(*ordered)), sets, docs, key, text, n, f"{work}/rest")
     groups = connected_components(links.unionByName(more), "a", "b")

@@ -144,3 +144,9 @@ def test_pipeline(spark, data_root):
     kept = pieces.select("doc_id").distinct().count()
     assert 0.5 * docs.count() < kept < docs.count()
     assert pieces.selectExpr("sum(length) = sum(octet_length(ids)) / 4").first()[0]
+
+
+def test_candidates_are_distinct_pairs_that_can_be_similar(spark):
+    bits = spark.createDataFrame([(1, [5] * 16, 80), (2, [5] * 16, 80), (3, [-6] * 16, 80)], "set long, bits array<long>, size long")
+    near = spark.createDataFrame([(1, 2), (2, 1), (1, 3)], "x long, y long")
+    assert [tuple(pair) for pair in ngram_join._candidates(near, bits).collect()] == [(1, 2)]
