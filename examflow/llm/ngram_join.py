@@ -5,7 +5,7 @@ A document's set holds the 64-bit hashes of its distinct word n-grams. Two sets
 each band of sizes that such a pair agrees in whole lanes; a lane's sketch is the exclusive or of its hashes,
 so sets that agree there share it. Sets that share a sketch are candidates. A second sketch of single bits,
 each flipped by the hashes that fall on it, differs in no more bits than the sets in members and rules most
-candidates out. The n-grams of the rest are compared.
+candidates out, a wider one those of long texts. The n-grams of the rest are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from examflow.llm.arrow_text import utf8
 from examflow.llm.components import connected_components
@@ -32,6 +32,8 @@ SMALL = 64
 #: Lanes in which a pair at the threshold agrees on average; the chance that it agrees in none is below exp(-24).
 AGREEING = 24
 BITS = 1024
+#: Bits of the sketch that is compared before n-grams are sent: it still tells sets of several thousand n-grams apart.
+WIDE_BITS = 4096
 #: Sets that share a sketch are put in order in parts of about this many; each sketch parts them differently.
 PART = 50_000
 
@@ -95,6 +97,12 @@ def sketches(hashes: np.ndarray, lanes: dict[int, int]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity(hashes: np.ndarray, count: int) -> np.ndarray:
+    """``count`` bits, each flipped by the hashes that fall on it, in 64-bit words."""
+    odd = np.bincount((hashes & np.uint64(count - 1)).astype(np.int64), minlength=count) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _saved(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -120,8 +128,7 @@ def _sketched(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
                     continue
                 seen.add(own)
                 lane_sketches.append(sketches(hashes, lanes).view(np.int64))
-                odd = np.bincount((hashes & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bits.append(parity(hashes, BITS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(lane_sketches, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -151,7 +158,8 @@ def _candidates(near: DataFrame, bits: DataFrame) -> DataFrame:
 
 
 def _grams(wanted: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, path: str) -> DataFrame:
-    """The n-gram hashes (``grams``) of each ``set`` in ``wanted``, read again from one document that has it."""
+    """Of each ``set`` in ``wanted``: its n-gram hashes (``grams``), read again from one document that has it, their
+    number (``size``) and a sketch of ``WIDE_BITS`` (``bits``)."""
     needed = _saved(sets.join(wanted, "set").select(F.col("doc").alias(key), "set"), f"{path}-needed")
     if needed.count() <= 1_000_000:
         needed = F.broadcast(needed)
@@ -160,27 +168,43 @@ def _grams(wanted: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text:
         shingles = Shingler(n)
         for batch in batches:
             found = [shingles(data).view(np.int64) for data in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set", "grams"])
+            bits = [parity(each.view(np.uint64), WIDE_BITS) for each in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(each) for each in found], pa.int64()), pa.array(bits, pa.list_(pa.int64())),
+                 pa.array(found, pa.list_(pa.int64()))], ["set", "size", "bits", "grams"])
 
-    found = docs.select(key, text).join(needed, key).select("set", text).mapInArrow(hashes, "set long, grams array<long>")
+    found = docs.select(key, text).join(needed, key).select("set", text).mapInArrow(
+        hashes, "set long, size long, bits array<long>, grams array<long>")
     return _saved(found, f"{path}-grams")
 
 
+def within_reach(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches of ``WIDE_BITS`` differ in no more bits than similar sets can."""
+    this = F.struct("size", "bits")
+    differing = F.aggregate(F.zip_with("x.bits", "y.bits", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, more: n + more)
+    return (pairs.join(grams.select(F.col("set").alias("a"), this.alias("x")), "a")
+            .join(grams.select(F.col("set").alias("b"), this.alias("y")), "b")
+            .where(7 * differing <= F.col("x.size") + F.col("y.size")).select("a", "b").distinct())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, n: int, work: str) -> DataFrame:
     """The pairs (a, b) of sets whose n-grams have a Jaccard similarity of 3/4 or more."""
     pairs = _saved(pairs.distinct(), f"{work}-pairs")
     needed = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
     grams = _grams(needed, sets, docs, key, text, n, work)
-    both = (pairs.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("x")), "a")
+    both = (within_reach(pairs, grams).join(grams.select(F.col("set").alias("a"), F.col("grams").alias("x")), "a")
             .join(grams.select(F.col("set").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return _saved(both.where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b"), f"{work}-links")
 
 
-def _ungrouped(held: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of sketches whose sets are in more than one group, with each set's ``component``."""
-    grouped = held.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
+def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same rows with each set's ``component``."""
+    return sets.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
+def _ungrouped(grouped: DataFrame) -> DataFrame:
+    """The rows of sketches whose sets are in more than one group."""
     apart = (grouped.groupBy("sketch").agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
              .where("_least != _most").select("sketch"))
     return grouped.join(apart, "sketch")
@@ -195,9 +219,8 @@ def rarest_grams(grams: DataFrame, common: int) -> DataFrame:
     N-grams of one set alone take their places in the order but are not returned.
     """
     each = grams.select("set", F.size("grams").alias("size"), F.explode("grams").alias("sketch"))
-    holders = each.groupBy("sketch").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     own = Window.partitionBy("set")
-    return (each.join(holders, "sketch")
+    return (each.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("sketch"))).where("holders > 1")
             .withColumn("_at", F.row_number().over(own.orderBy("holders", "sketch")))
             .withColumn("_alone", F.col("size") - F.count(F.lit(1)).over(own))
             .withColumn("_rare", F.col("_alone") + F.count(F.when(F.col("holders") <= common, 1)).over(own))
@@ -237,41 +260,48 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = _saved(_sketched(docs, key, text, n), f"{work}/sketched")
     sets = _saved(rows.where("set is not null").groupBy("set")
                   .agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size")), f"{work}/sets")
-    by_sketch = Window.partitionBy("sketch")
+    by_sketch, row = Window.partitionBy("sketch"), F.struct("sketch", F.ceil(F.col("_sets") / PART).alias("parts"))
+    # one row per set, so that what is looked up by set moves a list and not a row per sketch
     shared = _saved(rows.select("set", F.explode("sketches").alias("sketch"))
-                    .withColumns({"_least": F.min("set").over(by_sketch), "_most": F.max("set").over(by_sketch)})
-                    .where("_least != _most").select("sketch", "set").distinct(), f"{work}/shared")
+                    .withColumns({"_least": F.min("set").over(by_sketch), "_most": F.max("set").over(by_sketch),
+                                  "_sets": F.count(F.lit(1)).over(by_sketch)})
+                    .where("_least != _most").select("sketch", "set", "_sets").distinct().repartition("set").groupBy("set")
+                    .agg(F.collect_list("sketch").alias("sketches"), F.collect_list(F.when(F.col("_sets") > PART, row)).alias("large")),
+                    f"{work}/shared")
     bits = _saved(rows.where("bits is not null").groupBy("set").agg(F.first("bits").alias("bits"), F.first("size").alias("size")), f"{work}/bits")
-    large = shared.groupBy("sketch").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("sketch", "set"), F.coalesce("parts", F.lit(1)))
-    held = shared.join(large, "sketch", "left").select("sketch", "set", part.alias("part"))
-
-    # partners: the next set by hash in a few sketches, which similar sets choose alike
-    few = Window.partitionBy("set").orderBy(F.xxhash64("sketch"))
-    dealt = Window.partitionBy("sketch", "part").orderBy(F.xxhash64("set", "sketch"))
-    near = (held.withColumn("_at", F.row_number().over(few)).where(F.col("_at") <= partners)
-            .select(F.col("set").alias("x"), F.lag("set").over(dealt).alias("y")).where("y is not null"))
+    # few: each has over PART rows of its own
+    large = F.broadcast(shared.select(F.inline("large")).distinct())
+
+    def dealt(held: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        part = F.pmod(F.xxhash64("sketch", "set"), F.coalesce("parts", F.lit(1)))
+        return (held.join(large, "sketch", "left").withColumn("part", part),
+                Window.partitionBy("sketch", "part").orderBy(F.xxhash64("set", "sketch")))
+
+    # partners: the next set by hash in the smallest sketches, which similar sets choose alike
+    held, order = dealt(shared.select("set", F.explode(F.slice(F.array_sort("sketches"), 1, partners)).alias("sketch")))
+    near = held.select(F.col("set").alias("x"), F.lag("set").over(order).alias("y")).where("y is not null")
     links = _verified(_candidates(near, bits), sets, docs, key, text, n, f"{work}/near")
     groups = connected_components(links, "a", "b")
 
     # every set next to one of another group in each of its sketches
-    left = _saved(_ungrouped(held, groups), f"{work}/open")
-    this = F.struct("set", "component")
-    near = (left.select(this.alias("x"), F.lag(this).over(dealt).alias("y")).where("x.component != y.component")
+    left = _saved(_ungrouped(_grouped(shared.select("set", "sketches"), groups)
+                             .select("set", "component", F.explode("sketches").alias("sketch"))), f"{work}/open")
+    this, (held, order) = F.struct("set", "component"), dealt(left)
+    near = (held.select(this.alias("x"), F.lag(this).over(order).alias("y")).where("x.component != y.component")
             .select(F.col("x.set").alias("x"), F.col("y.set").alias("y")))
     links = links.unionByName(_verified(_candidates(near, bits), sets, docs, key, text, n, f"{work}/next"))
     groups = connected_components(links, "a", "b")
 
     that = F.struct("set", "size", "bits", "component")
     ordered = (F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
-    left = _saved(_ungrouped(left.drop("component"), groups).join(bits, "set"), f"{work}/apart")
+    left = _saved(_ungrouped(_grouped(left.drop("component"), groups)).join(bits, "set"), f"{work}/apart")
     quoted = left.groupBy("sketch").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > common).select("sketch")
     quoting = _saved(left.join(quoted, "sketch").select("set").distinct(), f"{work}/quoting")
     left = left.join(quoted, "sketch", "left_anti")
     one, two = left.select("sketch", that.alias("x")), left.select("sketch", that.alias("y"))
     rest = one.join(two, "sketch").where((F.col("x.component") < F.col("y.component")) & _alike("x", "y"))
     rarest = rarest_grams(_grams(quoting, sets, docs, key, text, n, f"{work}/quoting"), common)
-    rarest = _saved(_ungrouped(rarest, groups).join(bits, "set"), f"{work}/rarest")
+    rarest = _saved(_ungrouped(_grouped(rarest, groups)).join(bits, "set"), f"{work}/rarest")
     behind = sharing_rare_grams(rarest, common).where(_alike("x", "y"))
     more = _verified(rest.select(*ordered).unionByName(behind.select(*ordered)), sets, docs, key, text, n, f"{work}/rest")
     groups = connected_components(links.unionByName(more), "a", "b")

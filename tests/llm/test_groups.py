@@ -69,6 +69,15 @@ def test_pairs_behind_a_common_passage_grow_with_the_sets(spark):
     assert pairs(200) == {(i, i + 1) for i in range(0, 200, 2)}
 
 
+def test_long_unlike_sets_are_told_apart_by_their_bits(spark):
+    one, other = np.random.default_rng(8).integers(0, 1 << 63, (2, 4000), dtype=np.uint64)
+    near = np.concatenate([one[300:], other[:300]])
+    grams = spark.createDataFrame([(i, len(each), ngram_join.parity(each, ngram_join.WIDE_BITS).tolist())
+                                   for i, each in enumerate((one, other, near))], "set long, size long, bits array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in ngram_join.within_reach(pairs, grams).collect()] == [(0, 2)]
+
+
 def test_no_documents(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
