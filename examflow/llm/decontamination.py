@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.arrow_text import utf8
+from examflow.llm.arrow_text import in_parts, utf8
 from examflow.session import new_work_dir
 
 #: Lower-cases A-Z and turns every byte that is no ASCII letter, digit or part of a longer code point into a blank.
@@ -248,7 +248,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_
         return data
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [clean(data) for data in utf8(batch.column(at))]
             keep = pa.array([each is not None for each in texts])
             missing = batch.column(at).is_null().to_pylist()

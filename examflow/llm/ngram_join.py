@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
-from examflow.llm.arrow_text import utf8
+from examflow.llm.arrow_text import in_parts, utf8
 from examflow.llm.components import connected_components
 from examflow.session import new_work_dir
 
@@ -58,7 +58,7 @@ def _lanes(band: int) -> int:
 class Shingler:
     """Hashes of a text's distinct word n-grams, in order; the same in every task."""
 
-    def __init__(self, n: int, entries: int = 500_000):
+    def __init__(self, n: int, entries: int = 200_000):
         self.n, self.entries, self.known = n, entries, {}
         self.factors = [np.uint64(pow(0xD6E8FEB86659FD93, at + 1, 1 << 64)) for at in range(n)]
 
@@ -113,7 +113,7 @@ def _sketched(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, lanes, seen = Shingler(n), {}, set()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets, sizes, lane_sketches, bits = [], [], [], []
             for data in utf8(batch.column(1)):
                 hashes = shingles(data)
@@ -166,7 +166,7 @@ def _grams(wanted: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text:
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(n)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [shingles(data).view(np.int64) for data in utf8(batch.column(1))]
             bits = [parity(each.view(np.uint64), WIDE_BITS) for each in found]
             yield pa.RecordBatch.from_arrays(

@@ -38,7 +38,7 @@ class TokenCache(dict):
     not kept. Texts of other vocabularies are encoded whole.
     """
 
-    def __init__(self, path: str, entries: int = 500_000, longest: int = 64):
+    def __init__(self, path: str, entries: int = 200_000, longest: int = 64):
         from tokenizers import Tokenizer
 
         super().__init__()

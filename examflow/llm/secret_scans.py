@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.arrow_text import utf8
+from examflow.llm.arrow_text import in_parts, utf8
 
 #: Kind, pattern, the group whose length counts, its least length, and strings of which a text must hold one.
 FORMS = [
@@ -155,7 +155,7 @@ def redact_secrets(docs: DataFrame, ranks: str, text: str = "text", mark: str =
 
     def redact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = SecretScanner(ranks, max_ratio)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = []
             for data in batch.column(at).cast(pa.binary()).to_pylist():
                 kept, last = [], 0

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.arrow_text import utf8
+from examflow.llm.arrow_text import in_parts, utf8
 
 #: ASCII marks and control characters become blanks; A-Z are lower-cased.
 _WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -100,7 +100,7 @@ class ToxicityChain:
         """Whether there were labels to learn ``category`` from; otherwise its probability says nothing."""
         return self.models[self.categories.index(category)].trained
 
-    def scorer(self, entries: int = 300_000):
+    def scorer(self, entries: int = 150_000):
         """A function from text to the categories' probabilities, which remembers the words it has seen."""
         known, none = {}, np.zeros(len(self.models))
 
@@ -125,7 +125,7 @@ class ToxicityChain:
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of = chain.value.scorer()
-            for batch in batches:
+            for batch in in_parts(batches):
                 found = np.array([of(data) for data in utf8(batch.column(1))]).reshape(-1, len(names) - 1)
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(column) for column in found.T.copy())], names)
 
@@ -140,7 +140,7 @@ class ToxicityChain:
 
         def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of = chain.value.scorer()
-            for batch in batches:
+            for batch in in_parts(batches):
                 yield batch.filter(pa.array([of(data)[place] < threshold for data in utf8(batch.column(at))], pa.bool_()))
 
         return docs.mapInArrow(keep, docs.schema)
@@ -164,7 +164,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key
     ys = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(NO_LABEL)) for c in categories]).alias("labels")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [np.array([f for word in _words(data) for f in _features(word)], np.int64).tobytes() for data in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["labels", "features"])
 
